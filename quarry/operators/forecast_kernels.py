@@ -1,0 +1,484 @@
+"""Single-series model kernels in NumPy, run inside grouped Spark tasks.
+
+Each function takes one series (a few hundred points: one value per day) and returns plain
+arrays.  Spark partitions the work by series (``quarry.operators.forecast``); nothing here
+sees more than one series.  Methods follow Hyndman & Khandakar (2008) for exponential
+smoothing and automatic ARIMA, and De Livera, Hyndman & Snyder (2011) for the Box-Cox /
+damped-trend / ARMA-error model.  Numerical equality with other implementations is not a
+goal; every kernel returns finite forecasts or NaN with a status.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+Z80, Z95 = 1.2815515655446004, 1.959963984540054
+
+
+# ---------------------------------------------------------------- optimiser
+
+def nelder_mead(f, x0, step=0.1, iters=400, tol=1e-9):
+    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex method."""
+    x0 = np.asarray(x0, dtype=float)
+    n = len(x0)
+    pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
+    vals = [f(p) for p in pts]
+    for _ in range(iters):
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centroid = np.mean(pts[:-1], axis=0)
+        xr = centroid + (centroid - pts[-1])
+        fr = f(xr)
+        if fr < vals[0]:
+            xe = centroid + 2 * (centroid - pts[-1])
+            fe = f(xe)
+            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = xr, fr
+        else:
+            xc = centroid + 0.5 * (pts[-1] - centroid)
+            fc = f(xc)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = xc, fc
+            else:
+                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
+                vals = [vals[0]] + [f(p) for p in pts[1:]]
+    best = int(np.argmin(vals))
+    return pts[best], vals[best]
+
+
+def _sig(v, lo, hi):
+    return lo + (hi - lo) / (1.0 + math.exp(-max(min(v, 50.0), -50.0)))
+
+
+def _aicc(neg2ll, k, n):
+    aic = neg2ll + 2 * k
+    return aic + (2 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else math.inf)
+
+
+# ---------------------------------------------------------------- exponential smoothing
+
+ETS_FORMS = [("A", "N"), ("A", "A"), ("A", "Ad"), ("M", "N"), ("M", "A"), ("M", "Ad")]
+
+
+def _ets_pass(y, error, trend, alpha, beta, phi, l0, b0):
+    level, slope = l0, b0
+    fitted = np.empty(len(y))
+    resid = np.empty(len(y))
+    for t, obs in enumerate(y):
+        damp = phi * slope if trend == "Ad" else (slope if trend == "A" else 0.0)
+        yhat = level + damp
+        fitted[t] = yhat
+        if error == "A":
+            e = obs - yhat
+            level = yhat + alpha * e
+            if trend != "N":
+                slope = damp + beta * e
+        else:
+            if yhat <= 0:
+                return fitted, None, level, slope
+            e = (obs - yhat) / yhat
+            level = yhat * (1 + alpha * e)
+            if trend != "N":
+                slope = damp + beta * yhat * e
+        resid[t] = e
+    return fitted, resid, level, slope
+
+
+def _ets_fit(y, error, trend):
+    n = len(y)
+    l0 = float(y[0])
+    b0 = float(np.mean(np.diff(y[: min(n, 10)]))) if n > 1 and trend != "N" else 0.0
+
+    def unpack(p):
+        alpha = _sig(p[0], 1e-4, 0.9999)
+        beta = _sig(p[1], 1e-4, 1.0) * alpha if trend != "N" else 0.0
+        phi = _sig(p[2], 0.8, 0.98) if trend == "Ad" else 1.0
+        return alpha, beta, phi
+
+    def objective(p):
+        alpha, beta, phi = unpack(p)
+        fitted, resid, _, _ = _ets_pass(y, error, trend, alpha, beta, phi, l0, b0)
+        if resid is None:
+            return 1e300
+        sse = float(np.sum(resid ** 2))
+        if not np.isfinite(sse) or sse <= 0:
+            return 1e300 if not np.isfinite(sse) else -1e300
+        if error == "A":
+            return n * math.log(sse / n)
+        return n * math.log(sse / n) + 2 * float(np.sum(np.log(np.abs(fitted))))
+
+    p, val = nelder_mead(objective, np.array([0.0, -1.0, 1.0]))
+    alpha, beta, phi = unpack(p)
+    k = 1 + (trend != "N") + (trend == "Ad") + 1 + (trend != "N") + 1
+    fitted, resid, level, slope = _ets_pass(y, error, trend, alpha, beta, phi, l0, b0)
+    return {"error": error, "trend": trend, "alpha": alpha, "beta": beta, "phi": phi,
+            "level": level, "slope": slope, "resid": resid, "fitted": fitted,
+            "aicc": _aicc(val, k, n), "sigma2": float(np.mean(resid ** 2)) if resid is not None else math.nan}
+
+
+def ets_forecast(y, h):
+    """Fit the six non-seasonal ETS forms (multiplicative error only on positive data), keep
+    the lowest AICc, and return (name, point, lo80, hi80, lo95, hi95) over ``h`` steps."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n == 0:
+        nan = np.full(h, np.nan)
+        return "none", nan, nan, nan, nan, nan
+    if n < 3 or np.all(y == y[0]):
+        flat = np.full(h, y[-1])
+        return "constant", flat, flat, flat, flat, flat
+    best = None
+    for error, trend in ETS_FORMS:
+        if error == "M" and np.any(y <= 0):
+            continue
+        if trend != "N" and n < 5:
+            continue
+        fit = _ets_fit(y, error, trend)
+        if fit["resid"] is None or not np.isfinite(fit["aicc"]):
+            continue
+        if best is None or fit["aicc"] < best["aicc"]:
+            best = fit
+    steps = np.arange(1, h + 1)
+    if best["trend"] == "Ad":
+        damp_sum = np.cumsum(best["phi"] ** steps)
+    elif best["trend"] == "A":
+        damp_sum = steps.astype(float)
+    else:
+        damp_sum = np.zeros(h)
+    point = best["level"] + damp_sum * best["slope"]
+    # Variance multipliers: c_j = alpha + beta * (sum of damped trend weights up to j).
+    c = np.array([best["alpha"] + best["beta"] * (np.sum(best["phi"] ** np.arange(1, j + 1)) if best["trend"] == "Ad"
+                                                   else (j if best["trend"] == "A" else 0)) for j in range(1, h)])
+    mult = np.concatenate([[1.0], 1.0 + np.cumsum(c ** 2)]) if h > 1 else np.array([1.0])
+    sd = np.sqrt(best["sigma2"] * mult)
+    if best["error"] == "M":
+        sd = sd * np.abs(point)
+    name = f"ETS({best['error']},{best['trend']},N)"
+    return name, point, point - Z80 * sd, point + Z80 * sd, point - Z95 * sd, point + Z95 * sd
+
+
+# ---------------------------------------------------------------- ARIMA
+
+def kpss_stat(x):
+    """KPSS level-stationarity statistic with a short Newey-West bandwidth."""
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(4 * (n / 100.0) ** 0.25)
+    lrv = float(np.sum(e ** 2)) / n
+    for j in range(1, lags + 1):
+        w = 1 - j / (lags + 1.0)
+        lrv += 2 * w * float(np.sum(e[j:] * e[:-j])) / n
+    return float(np.sum(s ** 2)) / (n ** 2 * lrv) if lrv > 0 else 0.0
+
+
+def choose_d(y, max_d=2, crit=0.463):
+    x = np.asarray(y, dtype=float)
+    d = 0
+    while d < max_d and len(x) > 3 and np.std(x) > 0 and kpss_stat(x) > crit:
+        x = np.diff(x)
+        d += 1
+    return d
+
+
+def _arma_css(w, p, q, const):
+    n = len(w)
+
+    def resid(params):
+        c = params[0] if const else 0.0
+        ar = params[int(const):int(const) + p]
+        ma = params[int(const) + p:]
+        z = w - c
+        e = np.zeros(n)
+        for t in range(n):
+            acc = z[t]
+            for i in range(p):
+                if t - i - 1 >= 0:
+                    acc -= ar[i] * z[t - i - 1]
+            for j in range(q):
+                if t - j - 1 >= 0:
+                    acc -= ma[j] * e[t - j - 1]
+            e[t] = acc
+        return e[p:]
+
+    def objective(params):
+        ar = params[int(const):int(const) + p]
+        ma = params[int(const) + p:]
+        if np.sum(np.abs(ar)) >= 1.0 or np.sum(np.abs(ma)) >= 1.0:
+            return 1e300
+        e = resid(params)
+        sse = float(np.sum(e ** 2))
+        return len(e) * math.log(sse / len(e)) if sse > 0 else -1e300
+
+    start = np.zeros(int(const) + p + q)
+    if const:
+        start[0] = float(np.mean(w))
+    if len(start) == 0:
+        e = resid(start)
+        sse = float(np.sum(e ** 2))
+        return start, (len(e) * math.log(sse / len(e)) if sse > 0 else -1e300), e
+    params, val = nelder_mead(objective, start, step=0.1 if not const else max(0.1, abs(start[0]) * 0.1 + 0.1))
+    return params, val, resid(params)
+
+
+def arima_forecast(y, h, max_order=5):
+    """Automatic ARIMA: d by repeated KPSS tests, then a stepwise AICc search over (p, q)
+    and the constant (drift when d = 1), estimated by conditional sum of squares."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 6 or np.all(y == y[0]):
+        flat = np.full(h, y[-1] if n else np.nan)
+        return "constant", flat, flat, flat, flat, flat
+    d = choose_d(y)
+    w = np.diff(y, n=d) if d else y.copy()
+    scale = float(np.std(w)) or 1.0
+    ws = w / scale
+    cache = {}
+
+    def score(p, q, const):
+        key = (p, q, const)
+        if key not in cache:
+            if len(ws) - p <= p + q + 3:
+                cache[key] = (math.inf, None, None)
+            else:
+                params, val, e = _arma_css(ws, p, q, const)
+                k = p + q + int(const) + 1
+                cache[key] = (_aicc(val, k, len(e)), params, e)
+        return cache[key][0]
+
+    allow_const = d < 2
+    start = [(2, 2, allow_const), (0, 0, allow_const), (1, 0, allow_const), (0, 1, allow_const)]
+    best = min(start, key=lambda m: score(*m))
+    improved = True
+    while improved:
+        improved = False
+        p, q, c = best
+        moves = [(p + dp, q + dq, c) for dp, dq in [(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1)]]
+        if allow_const:
+            moves.append((p, q, not c))
+        for m in moves:
+            if 0 <= m[0] <= max_order and 0 <= m[1] <= max_order and score(*m) < score(*best):
+                best, improved = m, True
+    p, q, const = best
+    _, params, e = cache[best]
+    c = params[0] * scale if const else 0.0
+    ar = params[int(const):int(const) + p]
+    ma = params[int(const) + p:]
+    sigma2 = float(np.mean(e ** 2)) * scale ** 2
+    # Recursive forecast of the differenced series, future shocks zero.
+    hist = list(w - c)
+    errs = list(np.concatenate([np.zeros(p), e * scale]))
+    fut = []
+    for step in range(h):
+        val = sum(ar[i] * hist[-i - 1] for i in range(p)) + sum(ma[j] * errs[-j - 1] for j in range(q))
+        hist.append(val)
+        errs.append(0.0)
+        fut.append(val + c)
+    fut = np.array(fut)
+    point = fut
+    for level in range(d, 0, -1):
+        base = np.diff(y, n=level - 1)[-1] if level - 1 else y[-1]
+        point = base + np.cumsum(point)
+    # psi weights of the integrated model for interval widths.
+    phi_full = np.array([1.0] + [-a for a in ar])
+    for _ in range(d):
+        phi_full = np.convolve(phi_full, [1.0, -1.0])
+    theta = np.array([1.0] + list(ma))
+    psi = np.zeros(h)
+    for j in range(h):
+        val = theta[j] if j < len(theta) else 0.0
+        for i in range(1, min(j, len(phi_full) - 1) + 1):
+            val -= phi_full[i] * psi[j - i]
+        psi[j] = val
+    sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
+    name = f"ARIMA({p},{d},{q})" + (" with drift" if const and d == 1 else (" with mean" if const else ""))
+    return name, point, point - Z80 * sd, point + Z80 * sd, point - Z95 * sd, point + Z95 * sd
+
+
+# ---------------------------------------------------------------- Box-Cox, damped trend, ARMA errors
+
+def _boxcox(y, lam):
+    return np.log(y) if lam == 0 else (np.power(y, lam) - 1) / lam
+
+
+def _inv_boxcox(z, lam):
+    if lam == 0:
+        return np.exp(z)
+    return np.power(np.maximum(lam * z + 1, 1e-12), 1 / lam)
+
+
+def _bats_pass(z, trend, alpha, beta, phi, ar1):
+    level, slope = z[0], (z[1] - z[0] if len(z) > 1 and trend != "N" else 0.0)
+    d_prev = 0.0
+    resid = np.empty(len(z))
+    for t, obs in enumerate(z):
+        damp = phi * slope if trend != "N" else 0.0
+        yhat = level + damp + ar1 * d_prev
+        e = obs - yhat
+        d_t = ar1 * d_prev + e
+        level = level + damp + alpha * d_t
+        if trend != "N":
+            slope = damp + beta * d_t
+        d_prev = d_t
+        resid[t] = e
+    return resid, level, slope, d_prev
+
+
+def bats_forecast(y, h, lambdas=(0.0, 0.25, 0.5, 0.75, 1.0)):
+    """Box-Cox transform, optional (damped) trend and AR(1) errors; lowest AIC wins.
+
+    AIC includes the Box-Cox Jacobian so fits on different scales are comparable."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 6 or np.all(y == y[0]):
+        flat = np.full(h, y[-1] if n else np.nan)
+        return "constant", flat, flat, flat, flat, flat
+    lams = lambdas if np.all(y > 0) else (1.0,)
+    best = None
+    for lam in lams:
+        z = _boxcox(y, lam)
+        jac = -2 * (lam - 1) * float(np.sum(np.log(y))) if lam != 1.0 else 0.0
+        for trend, damped in (("N", False), ("A", False), ("A", True)):
+            for use_ar in (False, True):
+                def unpack(p, trend=trend, damped=damped, use_ar=use_ar):
+                    alpha = _sig(p[0], 1e-4, 0.9999)
+                    beta = _sig(p[1], 1e-4, 1.0) * alpha if trend != "N" else 0.0
+                    phi = _sig(p[2], 0.8, 0.98) if damped else 1.0
+                    ar1 = _sig(p[3], -0.95, 0.95) if use_ar else 0.0
+                    return alpha, beta, phi, ar1
+
+                def objective(p, z=z, unpack=unpack, trend=trend):
+                    resid, *_ = _bats_pass(z, trend, *unpack(p))
+                    sse = float(np.sum(resid ** 2))
+                    return n * math.log(sse / n) if sse > 0 and np.isfinite(sse) else 1e300
+
+                p, val = nelder_mead(objective, np.array([0.0, -1.0, 1.0, 0.0]), iters=300)
+                k = 2 + (trend != "N") * 2 + damped + use_ar + (lam != 1.0)
+                aic = val + jac + 2 * k
+                if best is None or aic < best[0]:
+                    best = (aic, lam, trend, damped, use_ar, unpack(p))
+    _, lam, trend, damped, use_ar, (alpha, beta, phi, ar1) = best
+    z = _boxcox(y, lam)
+    resid, level, slope, d_prev = _bats_pass(z, trend, alpha, beta, phi, ar1)
+    sigma2 = float(np.mean(resid ** 2))
+    zf, varf, psi_sum = [], [], 0.0
+    c_prev = 1.0
+    for step in range(1, h + 1):
+        damp_sum = np.sum(phi ** np.arange(1, step + 1)) if trend != "N" else 0.0
+        zf.append(level + damp_sum * slope + (ar1 ** step) * d_prev)
+        psi_sum += c_prev ** 2
+        varf.append(sigma2 * psi_sum)
+        c_prev = alpha + (beta * np.sum(phi ** np.arange(1, step + 1)) if trend != "N" else 0.0) + ar1 ** step
+    zf, sd = np.array(zf), np.sqrt(np.array(varf))
+    point = _inv_boxcox(zf, lam)
+    bands = [_inv_boxcox(zf + s * sd, lam) for s in (-Z80, Z80, -Z95, Z95)]
+    name = f"BATS(lambda={lam},{'damped ' if damped else ''}{'trend' if trend != 'N' else 'no trend'},{'AR(1)' if use_ar else 'no ARMA'})"
+    return (name, point, *bands)
+
+
+# ---------------------------------------------------------------- regression on the date
+
+def knn_tuned(x, y, x_new, ks=(5, 7, 9), n_boot=25, seed=0):
+    """k nearest training dates, k chosen by mean out-of-bag RMSE over bootstrap resamples.
+
+    Beyond the training range the nearest dates are the last k, so forecasts are flat."""
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    n = len(x)
+    rng = np.random.default_rng(seed)
+    scores = {k: [] for k in ks}
+    for _ in range(n_boot):
+        idx = rng.integers(0, n, n)
+        oob = np.setdiff1d(np.arange(n), idx)
+        if len(oob) == 0:
+            continue
+        xb, yb = x[idx], y[idx]
+        order = np.argsort(np.abs(x[oob][:, None] - xb[None, :]), axis=1, kind="stable")
+        for k in ks:
+            kk = min(k, len(xb))
+            pred = yb[order[:, :kk]].mean(axis=1)
+            scores[k].append(math.sqrt(float(np.mean((y[oob] - pred) ** 2))))
+    means = {k: (np.mean(v) if v else math.inf) for k, v in scores.items()}
+    best_k = min(ks, key=lambda k: (means[k], k))
+    order = np.argsort(np.abs(np.asarray(x_new, dtype=float)[:, None] - x[None, :]) + 1e-9 * (x.max() - x[None, :]),
+                       axis=1, kind="stable")
+    pred = y[order[:, :min(best_k, n)]].mean(axis=1)
+    return best_k, pred
+
+
+def svr_linear(x, y, x_new, c=1.0, eps=0.1):
+    """Linear epsilon-insensitive support-vector regression on standardised x and y.
+
+    Minimises 0.5 w^2 + C sum max(0, |y - w x - b| - eps): for each w the best b is found
+    exactly among the hinge breakpoints, and the resulting convex function of w is
+    minimised by golden-section search."""
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    x_new = np.asarray(x_new, dtype=float)
+    if len(y) == 0:
+        return np.full(len(x_new), np.nan)
+    my, sy = y.mean(), (y.std(ddof=1) if len(y) > 1 else 0.0)
+    if not sy > 0:
+        return np.full(len(x_new), my)
+    mx, sx = x.mean(), x.std(ddof=1)
+    if not sx > 0:
+        return np.full(len(x_new), my)
+    xs, ys = (x - mx) / sx, (y - my) / sy
+
+    def best_b(w):
+        r = ys - w * xs
+        cand = np.concatenate([r - eps, r + eps])
+        loss = np.maximum(0.0, np.abs(r[None, :] - cand[:, None]) - eps).sum(axis=1)
+        i = int(np.argmin(loss))
+        return cand[i], loss[i]
+
+    def total(w):
+        return 0.5 * w * w + c * best_b(w)[1]
+
+    bound = math.sqrt(2 * c * best_b(0.0)[1]) + 1e-9
+    lo, hi = -bound, bound
+    g = (math.sqrt(5) - 1) / 2
+    a, b = hi - g * (hi - lo), lo + g * (hi - lo)
+    fa, fb = total(a), total(b)
+    for _ in range(120):
+        if fa < fb:
+            hi, b, fb = b, a, fa
+            a = hi - g * (hi - lo)
+            fa = total(a)
+        else:
+            lo, a, fa = a, b, fb
+            b = lo + g * (hi - lo)
+            fb = total(b)
+    w = (lo + hi) / 2
+    b0, _ = best_b(w)
+    return my + sy * (w * (x_new - mx) / sx + b0)
+
+
+def loess_quadratic(x, y, span=0.75):
+    """Local quadratic regression with tricube weights, no robustness iterations."""
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    n = len(x)
+    q = max(int(math.floor(span * n)), 1)
+    out = np.empty(n)
+    scale = (x.max() - x.min()) or 1.0
+    for i, x0 in enumerate(x):
+        dist = np.abs(x - x0)
+        d = np.sort(dist)[q - 1]
+        if d <= 0:
+            out[i] = y[i]
+            continue
+        u = dist / d
+        w = np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
+        t = (x - x0) / scale
+        design = np.stack([np.ones(n), t, t * t], axis=1)
+        sw = np.sqrt(w)
+        coef, *_ = np.linalg.lstsq(design * sw[:, None], y * sw, rcond=None)
+        out[i] = coef[0]
+    return out

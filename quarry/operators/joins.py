@@ -22,7 +22,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join where NULL keys match NULL keys (``<=>``), keeping one copy of each key."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
+    r = right.selectExpr(*[f"`{k}` AS `__r_{k}`" for k in keys], *[f"`{c}`" for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])

@@ -33,7 +33,8 @@ def read_wide_days(spark: SparkSession, root: str, name: str) -> DataFrame:
     for key in WIDE_SERIES_KEYS.fields:
         if key.name not in fields:
             raise ValueError(f"{name}: missing series key column {key.name!r}")
-    casts = [df[k.name].cast(k.dataType).alias(k.name) for k in WIDE_SERIES_KEYS.fields]
+    # Expressions as SQL text: one call for hundreds of columns instead of one per column.
+    casts = [f"CAST(`{k.name}` AS {k.dataType.simpleString()}) AS `{k.name}`" for k in WIDE_SERIES_KEYS.fields]
     days = [c for c in df.columns if c not in {k.name for k in WIDE_SERIES_KEYS.fields}]
     for c in days:
         if not DAY_COLUMN.match(c):
@@ -42,7 +43,8 @@ def read_wide_days(spark: SparkSession, root: str, name: str) -> DataFrame:
             raise ValueError(f"{name}: day column {c!r} is {fields[c].simpleString()}, not an integer")
     if not days:
         raise ValueError(f"{name}: no day columns")
-    return df.select(*casts, *[df[c].cast("bigint").alias(c) for c in days])
+    return df.selectExpr(*casts, *[f"`{c}`" if isinstance(fields[c], T.LongType) else f"CAST(`{c}` AS BIGINT) AS `{c}`"
+                                    for c in days])
 
 
 def day_columns(df: DataFrame) -> list[str]:
