@@ -345,3 +345,71 @@ def forecast_report(spark: SparkSession, root: str, out: str | None = None) -> D
     paths = write_report(tables, out)
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "table_name string, path string, n_rows bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of what the jobs of the same name return, used by the tests.
+
+CASE_PANEL_SQL = """
+WITH c AS (UNPIVOT cases_wide ON COLUMNS('^d[0-9]') INTO NAME day VALUE total_case),
+d AS (UNPIVOT deaths_wide ON COLUMNS('^d[0-9]') INTO NAME day VALUE total_death),
+j AS (SELECT c.province, c.country, c.lat, c.lon, CAST(strptime(substr(c.day, 2), '%Y_%m_%d') AS DATE) AS date,
+             CAST(c.total_case AS BIGINT) AS total_case, CAST(d.total_death AS BIGINT) AS total_death
+      FROM c LEFT JOIN d ON c.province IS NOT DISTINCT FROM d.province AND c.country IS NOT DISTINCT FROM d.country
+           AND c.lat IS NOT DISTINCT FROM d.lat AND c.lon IS NOT DISTINCT FROM d.lon AND c.day = d.day)
+SELECT province, country, lat, lon, date, total_case, total_death,
+       total_case - lag(total_case) OVER s AS new_case, total_death - lag(total_death) OVER s AS new_death
+FROM j WINDOW s AS (PARTITION BY province, country, lat, lon ORDER BY date)
+"""
+
+CASE_CORRECTIONS_SQL = f"""
+SELECT province, country, lat, lon, date, new_case, new_death FROM ({CASE_PANEL_SQL})
+WHERE new_case < 0 OR new_death < 0
+"""
+
+COUNTRY_DAILY_TOTALS_SQL = f"""
+SELECT country, date, CAST(sum(total_case) AS BIGINT) AS total_case, CAST(sum(total_death) AS BIGINT) AS total_death,
+       CAST(sum(new_case) AS BIGINT) AS new_case, CAST(sum(new_death) AS BIGINT) AS new_death
+FROM ({CASE_PANEL_SQL}) GROUP BY country, date
+"""
+
+GLOBAL_DAILY_TOTALS_SQL = f"""
+SELECT date, CAST(sum(total_case) AS BIGINT) AS total_cases, CAST(sum(total_death) AS BIGINT) AS total_deaths
+FROM ({CASE_PANEL_SQL}) GROUP BY date
+"""
+
+TOP_COUNTRIES_SQL = f"""
+WITH cur AS (SELECT country, max(total_case) AS current_case FROM ({CASE_PANEL_SQL}) GROUP BY country),
+t AS (SELECT 'top' AS direction, CAST(row_number() OVER (ORDER BY current_case DESC NULLS LAST, country) AS INTEGER)
+             AS position, country, current_case FROM cur),
+b AS (SELECT 'bottom' AS direction, CAST(row_number() OVER (ORDER BY current_case ASC NULLS LAST, country) AS INTEGER)
+             AS position, country, current_case FROM cur)
+SELECT * FROM t WHERE position <= 10 UNION ALL SELECT * FROM b WHERE position <= 10
+"""
+
+TOP_COUNTRY_SERIES_SQL = f"""
+WITH top AS (SELECT country FROM ({TOP_COUNTRIES_SQL}) WHERE direction = 'top')
+SELECT country, date, total_case FROM ({COUNTRY_DAILY_TOTALS_SQL}) WHERE country IN (SELECT country FROM top)
+"""
+
+COUNTRY_CASE_SUMMARY_SQL = f"""
+WITH s AS (SELECT country, CAST(sum(total_case) AS DOUBLE) AS s FROM ({CASE_PANEL_SQL}) GROUP BY country)
+SELECT min(s) AS min, quantile_cont(s, 0.25) AS q1, quantile_cont(s, 0.5) AS median, avg(s) AS mean,
+       quantile_cont(s, 0.75) AS q3, max(s) AS max
+FROM s
+"""
+
+BACKTEST_SPLIT_SQL = f"""
+WITH g AS ({GLOBAL_DAILY_TOTALS_SQL}), cut AS (SELECT CAST(max(date) - INTERVAL 2 MONTH AS DATE) AS cutoff FROM g)
+SELECT date, total_cases, CASE WHEN date <= cutoff THEN 'train' ELSE 'test' END AS split FROM g, cut
+"""
+
+LINEAR_TREND_FORECAST_SQL = f"""
+WITH split AS ({BACKTEST_SPLIT_SQL}),
+t AS (SELECT c.country, c.date, c.total_case, s.split, CAST(c.date - DATE '1970-01-01' AS DOUBLE) AS x
+      FROM ({COUNTRY_DAILY_TOTALS_SQL}) c JOIN split s USING (date)),
+fit AS (SELECT country, regr_slope(total_case, x) AS b, regr_intercept(total_case, x) AS a, count(*) AS n
+        FROM t WHERE split = 'train' AND total_case IS NOT NULL GROUP BY country)
+SELECT t.country, t.date, t.total_case AS actual, CASE WHEN fit.n >= 2 THEN fit.a + fit.b * t.x END AS predicted
+FROM t LEFT JOIN fit USING (country) WHERE t.split = 'test'
+"""

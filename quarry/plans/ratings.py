@@ -22,6 +22,7 @@ STAR_VALUES = [k / 2 for k in range(1, 11)]
 # Hold-out RMSE a model must beat (strictly) to pass.
 RMSE_TARGET = 0.86490
 FACTORS = ["film_id", "user_id", "genres", "week"]
+FACTOR_NAMES = {"film_id": "film", "user_id": "user", "genres": "genres", "week": "week"}
 ROW_KEY = ["user_id", "film_id", "rating", "rated_at_s"]
 SPLIT_SEED = 1
 INNER_SPLIT_SEED = 2
@@ -182,7 +183,7 @@ def rating_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def rating_effects(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
     clean = materialize(ratings_clean(spark, root).select("rating", *FACTORS))
     model = fit_effects(clean, "rating", FACTORS, [lam])
-    return effect_rows(model, 0, total_rows=clean.count())
+    return effect_rows(model, 0, total_rows=clean.count(), names=FACTOR_NAMES)
 
 
 def rating_predict(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
@@ -285,3 +286,123 @@ def factor_regression(spark: SparkSession, root: str) -> DataFrame:
     return pred.agg(F.lit("one-hot film+user least squares").alias("method"),
                     F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
                     F.count(F.lit(1)).alias("n_scored"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in plain SQL what the job of the same name returns; the tests run it
+# over the same tables and compare.
+
+CLEAN_RATINGS_SQL = """
+SELECT d.user_id, d.film_id, d.rating, to_timestamp(d.rated_at) AS rated_at, f.title, f.genres,
+       DATE '1970-01-04' + CAST(floor((d.rated_at + 43200) / 604800.0) * 7 AS INTEGER) AS week
+FROM (SELECT DISTINCT user_id, film_id, rating, rated_at FROM ratings) d
+JOIN films f ON f.film_id = d.film_id
+WHERE d.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AND d.rated_at IS NOT NULL
+"""
+
+RATING_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL})
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT film_id) AS n_films,
+       count(DISTINCT genres) AS n_genres, avg(rating) AS mean_rating, min(rating) AS min_rating,
+       max(rating) AS max_rating, min(rated_at) AS first_rated, max(rated_at) AS last_rated
+FROM clean
+"""
+
+RATING_VALUE_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL})
+SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM clean GROUP BY rating
+"""
+
+MOST_RATED_FILMS_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
+c AS (SELECT film_id, count(*) AS n FROM clean GROUP BY film_id),
+r AS (SELECT film_id, n, rank() OVER (ORDER BY n DESC) AS rk FROM c)
+SELECT r.film_id, f.title, r.n AS n_ratings, CAST(r.rk AS INTEGER) AS rank
+FROM r JOIN films f ON f.film_id = r.film_id WHERE r.rk <= 100
+"""
+
+MOST_ACTIVE_USERS_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
+c AS (SELECT user_id, count(*) AS n, avg(rating) AS mean_rating FROM clean GROUP BY user_id),
+r AS (SELECT *, rank() OVER (ORDER BY n DESC) AS rk FROM c)
+SELECT user_id, n AS n_ratings, mean_rating, CAST(rk AS INTEGER) AS rank FROM r WHERE rk <= 100
+"""
+
+USER_ACTIVITY_HISTOGRAM_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
+c AS (SELECT user_id, count(*) AS c FROM clean GROUP BY user_id),
+s AS (SELECT CAST(min(c) AS DOUBLE) AS lo, CAST(max(c) AS DOUBLE) AS hi, (max(c) - min(c)) / 30.0 AS w FROM c),
+b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE CAST(least(floor((c.c - s.lo) / s.w) + 1, 30) AS INTEGER) END AS bin
+      FROM c, s),
+spine AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31))
+SELECT spine.bin, s.lo + (spine.bin - 1) * s.w AS lower, s.lo + spine.bin * s.w AS upper,
+       CAST(count(b.bin) AS BIGINT) AS n_users
+FROM spine CROSS JOIN s LEFT JOIN b ON b.bin = spine.bin
+GROUP BY spine.bin, s.lo, s.w
+"""
+
+GENRE_MEAN_SE_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
+g AS (SELECT genres, count(*) AS n, avg(rating) AS mean, stddev_samp(rating) / sqrt(count(*)) AS se
+      FROM clean GROUP BY genres HAVING count(*) >= 1000)
+SELECT genres, n, mean, se, mean - 2 * se AS lower, mean + 2 * se AS upper,
+       CAST(row_number() OVER (ORDER BY mean, genres) AS INTEGER) AS rank
+FROM g
+"""
+
+SINGLE_GENRE_MEAN_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL}),
+e AS (SELECT rating, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM clean)
+SELECT genre, count(*) AS n, avg(rating) AS mean FROM e GROUP BY genre
+"""
+
+WEEKLY_RATING_MEAN_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL})
+SELECT week, count(*) AS n, avg(rating) AS mean FROM clean GROUP BY week
+"""
+
+RATING_NULL_PROFILE_SQL = """
+SELECT 'ratings' AS table_name, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS n_null,
+       count(*) FILTER (WHERE user_id IS NULL) / count(*) AS share FROM ratings
+UNION ALL SELECT 'ratings', 'film_id', count(*) FILTER (WHERE film_id IS NULL),
+       count(*) FILTER (WHERE film_id IS NULL) / count(*) FROM ratings
+UNION ALL SELECT 'ratings', 'rating', count(*) FILTER (WHERE rating IS NULL),
+       count(*) FILTER (WHERE rating IS NULL) / count(*) FROM ratings
+UNION ALL SELECT 'ratings', 'rated_at', count(*) FILTER (WHERE rated_at IS NULL),
+       count(*) FILTER (WHERE rated_at IS NULL) / count(*) FROM ratings
+UNION ALL SELECT 'films', 'film_id', count(*) FILTER (WHERE film_id IS NULL),
+       count(*) FILTER (WHERE film_id IS NULL) / count(*) FROM films
+UNION ALL SELECT 'films', 'title', count(*) FILTER (WHERE title IS NULL),
+       count(*) FILTER (WHERE title IS NULL) / count(*) FROM films
+UNION ALL SELECT 'films', 'genres', count(*) FILTER (WHERE genres IS NULL),
+       count(*) FILTER (WHERE genres IS NULL) / count(*) FROM films
+"""
+
+# Sequential lambda-5 effects: film, then user, genres and week on the remaining residual.
+EFFECTS_CTE_SQL = f"""
+clean AS ({CLEAN_RATINGS_SQL}),
+m AS (SELECT avg(rating) AS mu, count(*) AS n FROM clean),
+bf AS (SELECT film_id, count(*) AS n, sum(rating - mu) / (count(*) + 5) AS e FROM clean, m GROUP BY film_id),
+bu AS (SELECT c.user_id, count(*) AS n, sum(c.rating - m.mu - bf.e) / (count(*) + 5) AS e
+       FROM clean c JOIN bf USING (film_id), m GROUP BY c.user_id),
+bg AS (SELECT c.genres, count(*) AS n, sum(c.rating - m.mu - bf.e - bu.e) / (count(*) + 5) AS e
+       FROM clean c JOIN bf USING (film_id) JOIN bu USING (user_id), m GROUP BY c.genres),
+bw AS (SELECT c.week, count(*) AS n, sum(c.rating - m.mu - bf.e - bu.e - bg.e) / (count(*) + 5) AS e
+       FROM clean c JOIN bf USING (film_id) JOIN bu USING (user_id) JOIN bg USING (genres), m GROUP BY c.week)
+"""
+
+RATING_EFFECTS_SQL = f"""
+WITH {EFFECTS_CTE_SQL}
+SELECT 'film' AS factor, CAST(film_id AS VARCHAR) AS level, n, e AS effect FROM bf
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), n, e FROM bu
+UNION ALL SELECT 'genres', genres, n, e FROM bg
+UNION ALL SELECT 'week', strftime(week, '%Y-%m-%d'), n, e FROM bw
+UNION ALL SELECT 'mean', NULL, n, mu FROM m
+"""
+
+RATING_PREDICT_SQL = f"""
+WITH {EFFECTS_CTE_SQL}
+SELECT c.user_id, c.film_id, c.rated_at, c.rating, m.mu + bf.e + bu.e + bg.e + bw.e AS pred,
+       c.rating - (m.mu + bf.e + bu.e + bg.e + bw.e) AS error
+FROM clean c JOIN bf USING (film_id) JOIN bu USING (user_id) JOIN bg USING (genres) JOIN bw USING (week), m
+"""
