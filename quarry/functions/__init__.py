@@ -10,7 +10,7 @@ EARTH_RADIUS_M = 6371008.8
 
 def clean_text(c: Column) -> Column:
     """Delete every newline, carriage return and no-break space, then trim white space."""
-    return F.trim(F.regexp_replace(c, "[\\n\\r\\u00a0]", ""))
+    return F.regexp_replace(F.regexp_replace(c, "[\\n\\r\\u00a0]", ""), "^\\s+|\\s+$", "")
 
 
 def rtrim_text(c: Column) -> Column:

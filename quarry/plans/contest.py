@@ -43,3 +43,28 @@ def team_summary(spark: SparkSession, root: str) -> DataFrame:
         F.avg("public_score").alias("mean_public"),
         F.avg("private_score").alias("mean_private"),
         F.corr(F.when(both, F.col("public_score")), F.when(both, F.col("private_score"))).alias("corr"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TEAM_SCORE_COMPARISON_SQL = """
+SELECT id, name, rank, public_rank, public_score, private_score, private_score - public_score AS gap,
+       CASE WHEN private_score > public_score THEN 'up' WHEN private_score < public_score THEN 'down' ELSE 'same' END
+           AS direction,
+       CAST(public_rank - rank AS INTEGER) AS rank_change
+FROM (SELECT DISTINCT * FROM contest_teams) WHERE public_score IS NOT NULL AND private_score IS NOT NULL
+"""
+
+TEAM_MEMBERS_SQL = """
+WITH e AS (SELECT id AS team_id, unnest(members) AS m, CAST(generate_subscripts(members, 1) - 1 AS INTEGER) AS member_pos
+           FROM (SELECT DISTINCT * FROM contest_teams))
+SELECT team_id, member_pos, m.id AS member_id, m.username AS username, m."user".avatar AS avatar FROM e
+"""
+
+TEAM_SUMMARY_SQL = """
+SELECT count(DISTINCT id) AS n_teams, CAST(sum(coalesce(len(members), 0)) AS BIGINT) AS n_members,
+       count(DISTINCT CASE WHEN num_submissions > 0 THEN id END) AS n_active,
+       avg(public_score) AS mean_public, avg(private_score) AS mean_private,
+       corr(public_score, private_score) AS corr
+FROM (SELECT DISTINCT * FROM contest_teams)
+"""

@@ -47,3 +47,19 @@ def postal_missing_coords(spark: SparkSession, root: str) -> DataFrame:
 def write_postal_directory(spark: SparkSession, root: str, out: str, needle: str | None = None) -> dict[str, str]:
     return {"directory": write_table(postal_directory(spark, root, needle), f"{out}/postal_directory"),
             "missing": write_table(postal_missing_coords(spark, root), f"{out}/postal_missing_coords")}
+
+
+# Reference SQL (DuckDB) stating what postal_directory returns with no borough filter.
+POSTAL_DIRECTORY_SQL = """
+WITH c AS (SELECT DISTINCT page_id, row_pos, regexp_replace(postcode, '\\s+$', '') AS postcode,
+                  regexp_replace(borough, '\\s+$', '') AS borough,
+                  regexp_replace(neighbourhood, '\\s+$', '') AS neighbourhood FROM postal_rows),
+m AS (SELECT postcode, borough, string_agg(neighbourhood, ',' ORDER BY page_id, row_pos) AS joined
+      FROM c WHERE borough <> 'Not assigned' GROUP BY postcode, borough),
+s AS (SELECT postcode, borough,
+             array_to_string(list_filter(string_split(joined, ','), lambda t: t NOT IN ('Not assigned', 'None', '')), ',')
+             AS nb FROM m)
+SELECT s.postcode, s.borough, CASE WHEN s.nb = '' THEN s.borough ELSE s.nb END AS neighbourhood,
+       k.latitude, k.longitude
+FROM s JOIN postal_coords k ON k.postcode = s.postcode
+"""

@@ -219,3 +219,135 @@ def cashflow_summary(spark: SparkSession, root: str, year: int = 2019) -> DataFr
     return wide.select("entity", "period", "depreciation",
                        (F.col("interest_expense") - F.col("interest_paid")).alias("interest"),
                        "operating", "investing", "financing", "dividends", "share_proceeds", "fixed_asset_purchases")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of what the jobs of the same name return, used by the tests.
+
+_CLEAN = "regexp_replace(regexp_replace({}, '[\\n\\r\\x{{00a0}}]', '', 'g'), '^\\s+|\\s+$', '', 'g')"
+
+STATEMENT_FACTS_SQL = f"""
+WITH t0 AS (SELECT DISTINCT * FROM statement_cells),
+t1 AS (SELECT entity, statement, batch, item_pos, {_CLEAN.format('item')} AS item, period,
+              replace({_CLEAN.format('amount_text')}, ',', '') AS digits FROM t0),
+t AS (SELECT entity, statement, batch, item_pos, item,
+             CASE WHEN regexp_full_match(period, 'Q[1-4]/[0-9]{{4}}') THEN substr(period, 4, 4) || substr(period, 1, 2)
+                  ELSE period END AS pk,
+             CASE WHEN digits = '' THEN CAST(0 AS BIGINT)
+                  WHEN regexp_full_match(digits, '-?[0-9]+') THEN TRY_CAST(digits AS BIGINT) END AS amount,
+             CAST(dense_rank() OVER (PARTITION BY entity, statement, batch, item ORDER BY item_pos) AS INTEGER)
+                 AS occurrence
+      FROM t1),
+first_batch AS (SELECT entity, statement, min(batch) AS batch FROM t GROUP BY entity, statement),
+first_items AS (SELECT DISTINCT t.entity, t.statement, t.item, t.occurrence FROM t
+                JOIN first_batch USING (entity, statement, batch))
+SELECT t.entity, t.statement, t.pk AS period, CAST(substr(t.pk, 1, 4) AS INTEGER) AS year,
+       CASE WHEN length(t.pk) = 6 THEN CAST(substr(t.pk, 6, 1) AS INTEGER) END AS quarter,
+       t.item, t.occurrence, t.amount
+FROM t SEMI JOIN first_items f ON t.entity = f.entity AND t.statement = f.statement AND t.item = f.item
+     AND t.occurrence = f.occurrence
+WHERE t.amount IS NOT NULL
+"""
+
+_FIRST = f"(SELECT * FROM ({STATEMENT_FACTS_SQL}) WHERE occurrence = 1)"
+
+
+def _pick_sql(statement: str, label: str) -> str:
+    quoted = label.replace("'", "''")
+    return f"max(CASE WHEN statement = '{statement}' AND item = '{quoted}' THEN amount END)"
+
+
+def _trail_sql(col: str) -> str:
+    return (f"CASE WHEN count({col}) OVER w = 4 THEN CAST(sum({col}) OVER w AS "
+            f"{'DOUBLE' if col == 'eps_calc' else 'BIGINT'}) END AS {col}_4q")
+
+
+INCOME_METRICS_SQL = f"""
+WITH wide AS (
+  SELECT entity, period, max(CASE WHEN statement = 'income' THEN 1 END) AS has_income,
+         {', '.join(f"{_pick_sql('income', lab)} AS {name}" for name, lab in INCOME_LABELS.items())},
+         {_pick_sql('balance', TOTAL_ASSETS)} AS total_assets, {_pick_sql('balance', COMMON_SHARES)} AS shares
+  FROM {_FIRST} WHERE quarter IS NOT NULL AND statement IN ('income', 'balance') GROUP BY entity, period),
+w2 AS (SELECT *, 10000.0 * (CAST(profit AS DOUBLE) / nullif(CAST(shares AS DOUBLE), 0)) AS eps_calc
+       FROM wide WHERE has_income = 1),
+t AS (SELECT entity, period, total_assets, {', '.join(_trail_sql(n) for n in list(INCOME_LABELS) + ['eps_calc'])}
+      FROM w2 WINDOW w AS (PARTITION BY entity ORDER BY period ROWS BETWEEN 3 PRECEDING AND CURRENT ROW))
+SELECT entity, period, eps_4q, revenue_4q, gross_4q, profit_4q, selling_4q, interest_4q, admin_4q, total_assets,
+       eps_calc_4q,
+       {', '.join(f"CAST({n}_4q AS DOUBLE) / nullif(CAST(revenue_4q AS DOUBLE), 0) AS {n}_margin"
+                  for n in ('gross', 'selling', 'interest', 'admin'))}
+FROM t
+"""
+
+_BALANCE_WIDE = f"""
+SELECT entity, period, {', '.join(f"{_pick_sql('balance', lab)} AS c{i}" for i, lab in enumerate(ASSET_COMPONENTS))},
+       {_pick_sql('balance', TOTAL_ASSETS)} AS total
+FROM {_FIRST} WHERE statement = 'balance' AND quarter IS NOT NULL GROUP BY entity, period
+"""
+
+_ASSET_ROWS = f"""
+WITH wide AS ({_BALANCE_WIDE})
+{' UNION ALL '.join(f"SELECT entity, period, {i + 1} AS position, '{lab}' AS component, c{i} AS amount FROM wide"
+                    for i, lab in enumerate(ASSET_COMPONENTS))}
+UNION ALL SELECT entity, period, {len(ASSET_COMPONENTS) + 1}, 'Other',
+       total - {' - '.join(f'coalesce(c{i}, 0)' for i in range(len(ASSET_COMPONENTS)))} FROM wide
+"""
+
+ASSET_COMPOSITION_SQL = f"SELECT entity, period, component, CAST(amount AS BIGINT) AS amount FROM ({_ASSET_ROWS})"
+
+ASSET_COMPOSITION_BANDS_SQL = f"""
+SELECT entity, period, component, CAST(position AS INTEGER) AS position,
+       CAST(coalesce(sum(coalesce(amount, 0)) OVER w, 0) AS BIGINT) AS lower,
+       CAST(coalesce(sum(coalesce(amount, 0)) OVER w, 0) + coalesce(amount, 0) AS BIGINT) AS upper
+FROM ({_ASSET_ROWS})
+WINDOW w AS (PARTITION BY entity, period ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+_FUNDING_LABELS = [lab for labs in FUNDING_CLASSES.values() for lab in labs]
+
+
+def _funding_class_sql(name: str) -> str:
+    labs = FUNDING_CLASSES[name]
+    cols = [f"f{_FUNDING_LABELS.index(lab)}" for lab in labs]
+    v = cols[0] if len(cols) == 1 else " + ".join(f"coalesce({c}, 0)" for c in cols)
+    if name in FLOORED_AT_ZERO:
+        v = f"CASE WHEN ({v}) < 0 THEN 0 ELSE ({v}) END"
+    return f"coalesce({v}, 0)"
+
+
+FUNDING_COMPOSITION_SQL = f"""
+WITH wide AS (
+  SELECT entity, period, {', '.join(f"{_pick_sql('balance', lab)} AS f{i}" for i, lab in enumerate(_FUNDING_LABELS))},
+         coalesce({_pick_sql('balance', TOTAL_ASSETS)}, 0) AS total
+  FROM {_FIRST} WHERE statement = 'balance' AND quarter IS NOT NULL GROUP BY entity, period),
+cls AS (SELECT entity, period, total, {', '.join(f"{_funding_class_sql(n)} AS {n}" for n in FUNDING_CLASSES)} FROM wide)
+{' UNION ALL '.join(f"SELECT entity, period, '{n}' AS component, CAST({n} AS BIGINT) AS amount FROM cls"
+                    for n in FUNDING_CLASSES)}
+UNION ALL SELECT entity, period, 'Other', CAST(total - {' - '.join(FUNDING_CLASSES)} AS BIGINT) FROM cls
+"""
+
+
+def cashflow_summary_sql(year: int = 2019) -> str:
+    """Reference SQL of :func:`cashflow_summary` for one year."""
+    def pick(label: str) -> str:
+        quoted = label.replace("'", "''")
+        return f"max(CASE WHEN item = '{quoted}' THEN amount END)"
+
+    return f"""
+WITH f AS {_FIRST},
+annual AS (SELECT entity, period, item, amount FROM f WHERE statement = 'cashflow_annual'),
+q AS (SELECT * FROM f WHERE statement = 'cashflow' AND year = {year} AND quarter IS NOT NULL),
+ytd AS (SELECT q.entity, p.period, q.item, CAST(sum(q.amount) AS BIGINT) AS amount
+        FROM q JOIN (SELECT entity, max(period) AS period FROM q GROUP BY entity) p USING (entity)
+        GROUP BY q.entity, p.period, q.item),
+l AS (SELECT * FROM annual UNION ALL SELECT * FROM ytd),
+wide AS (SELECT entity, period, {', '.join(f'{pick(lab)} AS {n}' for n, lab in CASHFLOW_LABELS.items())},
+                {pick(INTEREST_EXPENSE)} AS ie, {pick(INTEREST_PAID)} AS ip
+         FROM l GROUP BY entity, period)
+SELECT entity, period, depreciation, ie - ip AS interest, operating, investing, financing, dividends, share_proceeds,
+       fixed_asset_purchases
+FROM wide
+"""
+
+
+CASHFLOW_SUMMARY_SQL = cashflow_summary_sql(2019)

@@ -73,3 +73,23 @@ def metrics_of(pred: DataFrame) -> DataFrame:
 
 def topic_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics_of(topic_classification(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOPIC_VOCABULARY_ENCODE_SQL = """
+SELECT doc_id, list_transform(word_ids, lambda w: CASE WHEN w >= 1000 THEN 2 ELSE w END) AS word_ids,
+       CAST(len(list_filter(word_ids, lambda w: w >= 1000)) AS INTEGER) AS n_oov, label
+FROM topic_docs
+"""
+
+TOPIC_MULTI_HOT_SQL = f"""
+SELECT doc_id, list_sort(list_distinct(word_ids)) AS present, CAST(len(list_distinct(word_ids)) AS INTEGER) AS n_present,
+       label
+FROM ({TOPIC_VOCABULARY_ENCODE_SQL})
+"""
+
+TOPIC_LABEL_COUNTS_SQL = """
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share, CAST(max(label) OVER () + 1 AS INTEGER) AS width
+FROM topic_docs GROUP BY label
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import sized_broadcast
-from quarry.plans.ratings import STAR_VALUES
+from quarry.plans.ratings import CLEAN_RATINGS_SQL, STAR_VALUES
 from quarry.session import work_dir
 from quarry.sources import read_table
 from quarry.sources.schemas import RATINGS
@@ -113,3 +113,10 @@ def film_rating_stream(spark: SparkSession, root: str, state: str | None = None)
     if query.exception():
         raise RuntimeError(str(query.exception()))
     return film_rating_results(spark, state)
+
+
+# Reference SQL (DuckDB): the final table equals this batch aggregate of the clean ratings.
+FILM_RATING_STREAM_SQL = f"""
+SELECT film_id, count(*) AS n, avg(rating) AS mean_rating, max(rated_at) AS last_rated_at
+FROM ({CLEAN_RATINGS_SQL}) GROUP BY film_id
+"""
