@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators.forecast import grouped_forecast, linear_trend, smooth_series
 from quarry.operators.joins import join_null_safe
 from quarry.session import materialize, work_dir
-from quarry.sources import read_wide_days, write_report
+from quarry.sources import publish, read_wide_days, write_report
 from quarry.sources.tables import DAY_COLUMN
 
 SERIES_KEYS = ["province", "country", "lat", "lon"]
@@ -37,8 +37,15 @@ def validate_unique_series(df: DataFrame, table: str) -> None:
         raise ValueError(f"{table}: series keys occur more than once, e.g. {keys}")
 
 
-def case_panel(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:
-    """One row per series and day: cumulative and new cases and deaths."""
+def case_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The panel job: validate both wide tables, write the long panel under ``out``
+    (default: a fresh folder under the session's checkpoint folder), return it as written."""
+    out = out or work_dir(spark, "case_panel")
+    return publish(long_panel(spark, root), f"{out}/panel")
+
+
+def long_panel(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:
+    """One row per series and day: cumulative and new cases and deaths (the plan)."""
     cases = read_wide_days(spark, root, "cases_wide")
     deaths = read_wide_days(spark, root, "deaths_wide")
     if validate:
@@ -64,32 +71,27 @@ def case_panel(spark: SparkSession, root: str, validate: bool = True) -> DataFra
     return wide.selectExpr(*SERIES_KEYS, f"inline(array({', '.join(rows)}))")
 
 
-def write_case_panel(spark: SparkSession, root: str, out: str) -> str:
-    from quarry.sources import write_table
-    return write_table(case_panel(spark, root), out)
-
-
 def case_corrections(spark: SparkSession, root: str) -> DataFrame:
-    p = case_panel(spark, root)
+    p = long_panel(spark, root)
     return (p.filter((F.col("new_case") < 0) | (F.col("new_death") < 0))
             .select(*SERIES_KEYS, "date", "new_case", "new_death"))
 
 
 def country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    p = case_panel(spark, root)
+    p = long_panel(spark, root)
     return p.groupBy("country", "date").agg(*[F.sum(c).alias(c) for c in
                                                 ("total_case", "total_death", "new_case", "new_death")])
 
 
 def global_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    p = case_panel(spark, root)
+    p = long_panel(spark, root)
     return p.groupBy("date").agg(F.sum("total_case").alias("total_cases"),
                                  F.sum("total_death").alias("total_deaths"))
 
 
 def top_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top and bottom k countries by their largest single province-day cumulative count."""
-    cur = case_panel(spark, root).groupBy("country").agg(F.max("total_case").alias("current_case"))
+    cur = long_panel(spark, root).groupBy("country").agg(F.max("total_case").alias("current_case"))
     cur = materialize(cur)
     top = cur.orderBy(F.col("current_case").desc_nulls_last(), "country").limit(k)
     bottom = cur.orderBy(F.col("current_case").asc_nulls_last(), "country").limit(k)
@@ -108,7 +110,7 @@ def top_country_series(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 
 def country_case_summary(spark: SparkSession, root: str) -> DataFrame:
-    s = case_panel(spark, root).groupBy("country").agg(F.sum("total_case").alias("s"))
+    s = long_panel(spark, root).groupBy("country").agg(F.sum("total_case").alias("s"))
     q = F.percentile(F.col("s").cast("double"), [0.0, 0.25, 0.5, 0.75, 1.0])
     return s.agg(q.alias("q"), F.avg("s").alias("mean")).select(
         F.col("q")[0].alias("min"), F.col("q")[1].alias("q1"), F.col("q")[2].alias("median"),
@@ -336,7 +338,7 @@ def forecast_report(spark: SparkSession, root: str, out: str | None = None) -> D
     fresh folder under the session's checkpoint folder).  Returns one row per written table."""
     out = out or work_dir(spark, "forecast_report")
     tables = {
-        "panel": case_panel(spark, root),
+        "panel": long_panel(spark, root),
         "backtest_split": backtest_split(spark, root),
         "leaderboard": model_backtest_leaderboard(spark, root),
         "bottom_up": bottom_up_comparison(spark, root),

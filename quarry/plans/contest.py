@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources import read_table, write_table
+from quarry.session import work_dir
+from quarry.sources import publish, read_table
 
 
 def teams(spark: SparkSession, root: str) -> DataFrame:
@@ -14,7 +15,15 @@ def teams(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "contest_teams").distinct()
 
 
-def team_score_comparison(spark: SparkSession, root: str) -> DataFrame:
+def team_score_comparison(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The comparison job: write the private-versus-public table under ``out`` (default: a
+    fresh folder under the session's checkpoint folder) and return it as written."""
+    out = out or work_dir(spark, "team_score_comparison")
+    return publish(score_comparison(spark, root), f"{out}/comparison")
+
+
+def score_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Teams with both scores: private minus public score, its direction and rank change."""
     t = teams(spark, root).filter(F.col("public_score").isNotNull() & F.col("private_score").isNotNull())
     gap = F.col("private_score") - F.col("public_score")
     direction = F.when(gap > 0, "up").when(gap < 0, "down").otherwise("same")
@@ -22,10 +31,6 @@ def team_score_comparison(spark: SparkSession, root: str) -> DataFrame:
                     direction.alias("direction"), (F.col("public_rank") - F.col("rank")).cast("int").alias("rank_change"))
 
 
-def write_team_score_comparison(spark: SparkSession, root: str, out: str) -> str:
-    return write_table(team_score_comparison(spark, root), out)
-
-
 def team_members(spark: SparkSession, root: str) -> DataFrame:
     t = teams(spark, root)
     return t.select(F.col("id").alias("team_id"), F.posexplode("members").alias("member_pos", "m")).select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import rtrim_text, scrub_tokens
-from quarry.sources import read_table, write_table
+from quarry.session import work_dir
+from quarry.sources import publish, read_table, write_table
 
 UNASSIGNED = "Not assigned"
 # Tokens removed from merged neighbourhood lists: the unassigned marker, an empty-cell
@@ -27,7 +28,17 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
                          F.when(scrubbed == "", F.col("borough")).otherwise(scrubbed).alias("neighbourhood"))
 
 
-def postal_directory(spark: SparkSession, root: str, needle: str | None = None) -> DataFrame:
+def postal_directory(spark: SparkSession, root: str, needle: str | None = None,
+                     out: str | None = None) -> DataFrame:
+    """The directory job: write the postcodes that lack coordinates (the report of what the
+    directory drops) and the geocoded directory under ``out`` (default: a fresh folder under
+    the session's checkpoint folder); return the directory as written."""
+    out = out or work_dir(spark, "postal_directory")
+    write_table(postal_missing_coords(spark, root), f"{out}/missing_coords")
+    return publish(geocoded_directory(spark, root, needle), f"{out}/directory")
+
+
+def geocoded_directory(spark: SparkSession, root: str, needle: str | None = None) -> DataFrame:
     """Directory rows with coordinates; ``needle`` keeps boroughs containing it."""
     merged = _merged(spark, root)
     coords = read_table(spark, root, "postal_coords")
@@ -44,11 +55,6 @@ def postal_missing_coords(spark: SparkSession, root: str) -> DataFrame:
     return merged.join(coords, "postcode", "left_anti").select("postcode", "borough")
 
 
-def write_postal_directory(spark: SparkSession, root: str, out: str, needle: str | None = None) -> dict[str, str]:
-    return {"directory": write_table(postal_directory(spark, root, needle), f"{out}/postal_directory"),
-            "missing": write_table(postal_missing_coords(spark, root), f"{out}/postal_missing_coords")}
-
-
 # Reference SQL (DuckDB) stating what postal_directory returns with no borough filter.
 POSTAL_DIRECTORY_SQL = """
 WITH c AS (SELECT DISTINCT page_id, row_pos, regexp_replace(postcode, '\\s+$', '') AS postcode,

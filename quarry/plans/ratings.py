@@ -14,8 +14,8 @@ from quarry.functions import nearest_sunday
 from quarry.operators.effects import effect_rows, fit_effects, predict_slots, rmse_by_slot
 from quarry.operators.joins import sized_broadcast
 from quarry.operators.splits import exact_hash_draw, quantile_strata, warm_holdout
-from quarry.session import materialize
-from quarry.sources import read_table, write_table
+from quarry.session import materialize, work_dir
+from quarry.sources import publish, read_table, write_table
 
 # The valid star values: half stars from 0.5 to 5.0.
 STAR_VALUES = [k / 2 for k in range(1, 11)]
@@ -54,24 +54,29 @@ def _clean_with_seconds(spark: SparkSession, root: str) -> DataFrame:
                     F.col("rated_at").alias("rated_at_s"))
 
 
-def ratings_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Valid, de-duplicated ratings enriched with film title, genres and rating week."""
+def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, de-duplicated ratings enriched with film title, genres and rating week (the
+    plan, not written; the profiles and models build on it)."""
     return _clean_with_seconds(spark, root).drop("rated_at_s")
 
 
-def write_ratings_clean(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write the clean fact table (partitioned by rating year) and the quarantine table."""
-    clean = ratings_clean(spark, root).withColumn("year", F.year("week"))
-    return {
-        "clean": write_table(clean, f"{out}/ratings_clean", partition_by=["year"]),
-        "quarantine": write_table(ratings_quarantine(spark, root), f"{out}/ratings_quarantine"),
-    }
+CLEAN_COLUMNS = ["user_id", "film_id", "rating", "rated_at", "title", "genres", "week"]
+
+
+def ratings_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaning job: write the clean fact table (partitioned by rating year) and the
+    quarantine table under ``out`` (default: a fresh folder under the session's checkpoint
+    folder), and return the clean table as written."""
+    out = out or work_dir(spark, "ratings_clean")
+    write_table(ratings_quarantine(spark, root), f"{out}/quarantine")
+    clean = clean_ratings(spark, root).withColumn("year", F.year("week"))
+    return publish(clean, f"{out}/clean", partition_by=["year"]).select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- profiles
 
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     return c.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
@@ -86,7 +91,7 @@ def rating_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_value_counts(spark: SparkSession, root: str) -> DataFrame:
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     counts = c.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
@@ -104,20 +109,20 @@ def _with_ties_rank(counts: DataFrame, value: str, k: int) -> DataFrame:
 
 
 def most_rated_films(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     counts = c.groupBy("film_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.first("title").alias("title"))
     return _with_ties_rank(counts, "n_ratings", k).select("film_id", "title", "n_ratings", "rank")
 
 
 def most_active_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     counts = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     return _with_ties_rank(counts, "n_ratings", k).select("user_id", "n_ratings", "mean_rating", "rank")
 
 
 def user_activity_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over [min, max] of ratings per user; the last bin includes max."""
-    per_user = ratings_clean(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
+    per_user = clean_ratings(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
     lo, hi = per_user.agg(F.min("c"), F.max("c")).first()
     lo = float(lo or 0)
     hi = float(hi or 0)
@@ -136,7 +141,7 @@ def user_activity_histogram(spark: SparkSession, root: str, bins: int = 30) -> D
 
 
 def genre_mean_se(spark: SparkSession, root: str, min_n: int = 1000) -> DataFrame:
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     g = (c.groupBy("genres").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"),
                                  F.stddev_samp("rating").alias("sd"))
          .filter(F.col("n") >= min_n))
@@ -153,14 +158,14 @@ def single_genre_mean(spark: SparkSession, root: str) -> DataFrame:
 
     Genres are split per film (a small table) and joined back, so the fact table is only
     widened by the genres each film really lists."""
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     per_film = c.groupBy("film_id", "genres").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     exploded = per_film.select(F.explode(F.array_distinct(F.split("genres", "\\|", -1))).alias("genre"), "n", "s")
     return exploded.groupBy("genre").agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("mean"))
 
 
 def weekly_rating_mean(spark: SparkSession, root: str) -> DataFrame:
-    c = ratings_clean(spark, root)
+    c = clean_ratings(spark, root)
     return c.groupBy("week").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
 
 
@@ -181,13 +186,13 @@ def rating_null_profile(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- effects model
 
 def rating_effects(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
-    clean = materialize(ratings_clean(spark, root).select("rating", *FACTORS))
+    clean = materialize(clean_ratings(spark, root).select("rating", *FACTORS))
     model = fit_effects(clean, "rating", FACTORS, [lam])
     return effect_rows(model, 0, total_rows=clean.count(), names=FACTOR_NAMES)
 
 
 def rating_predict(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
-    clean = materialize(ratings_clean(spark, root))
+    clean = materialize(clean_ratings(spark, root))
     model = fit_effects(clean, "rating", FACTORS, [lam])
     scored = predict_slots(model, clean, how="left")
     pred = F.col("__pred")[0]
@@ -215,7 +220,14 @@ def rating_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 LADDER = ["film", "film+user", "film+user+genres", "film+user+genres+week"]
 
 
-def rating_report(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
+def rating_report(spark: SparkSession, root: str, out: str | None = None, lam: float = 5.0) -> DataFrame:
+    """The evaluation job: write the six-row hold-out report under ``out`` (default: a fresh
+    folder under the session's checkpoint folder) and return it as written."""
+    out = out or work_dir(spark, "rating_report")
+    return publish(holdout_report(spark, root, lam), f"{out}/report")
+
+
+def holdout_report(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
     """Hold-out RMSE of the mean, the four nested unregularised models and the lam model.
 
     One fit with two slots (lam 0 and ``lam``) yields all six: the nested models are prefixes

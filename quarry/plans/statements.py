@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import clean_text, parse_amount, period_key, safe_ratio
-from quarry.sources import read_table, write_table
+from quarry.session import work_dir
+from quarry.sources import publish, read_table, write_table
 
 # Income-statement and balance-sheet line items behind the quarterly metrics.
 INCOME_LABELS = {
@@ -87,7 +88,16 @@ def statement_quarantine(spark: SparkSession, root: str) -> DataFrame:
                     F.lit("amount does not parse as a whole number").alias("reason")))
 
 
-def statement_facts(spark: SparkSession, root: str) -> DataFrame:
+def statement_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaning job: write the quarantined cells and the long fact table (partitioned by
+    year) under ``out`` (default: a fresh folder under the session's checkpoint folder) and
+    return the facts as written."""
+    out = out or work_dir(spark, "statement_facts")
+    write_table(statement_quarantine(spark, root), f"{out}/quarantine")
+    return publish(long_facts(spark, root), f"{out}/facts", partition_by=["year"])
+
+
+def long_facts(spark: SparkSession, root: str) -> DataFrame:
     """Typed long facts; only (item, occurrence) pairs of an entity's first batch survive."""
     t = _typed_cells(spark, root)
     first = t.groupBy("entity", "statement").agg(F.min("batch").alias("batch"))
@@ -102,17 +112,12 @@ def statement_facts(spark: SparkSession, root: str) -> DataFrame:
                        "item", "occurrence", "amount")
 
 
-def write_statement_facts(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    return {"facts": write_table(statement_facts(spark, root), f"{out}/statement_facts", partition_by=["year"]),
-            "quarantine": write_table(statement_quarantine(spark, root), f"{out}/statement_quarantine")}
-
-
 def _pick(statement: str, label: str) -> Column:
     return F.max(F.when((F.col("statement") == statement) & (F.col("item") == label), F.col("amount")))
 
 
 def _first_facts(spark: SparkSession, root: str) -> DataFrame:
-    return statement_facts(spark, root).filter(F.col("occurrence") == 1)
+    return long_facts(spark, root).filter(F.col("occurrence") == 1)
 
 
 def _trailing(c: str, w) -> Column:
