@@ -51,6 +51,15 @@ def test_radius_join_cap_keeps_nearest(spark):
         [(r.venue_id, r["rank"]) for r in full]
 
 
+def test_radius_join_cap_breaks_distance_ties_by_id(spark):
+    # Thirty venues share one spot, so the cut falls inside a run of equal distances.
+    rows = [(f"t{i:02d}", "c", 21.031, 105.851) for i in range(30)] + [("near", "c", 21.03, 105.85)]
+    pts = spark.createDataFrame(rows, "venue_id string, category string, lat double, lng double")
+    sites = spark.createDataFrame([("s", 21.03, 105.85)], "site_id string, site_lat double, site_lng double")
+    got = sorted((r["rank"], r.venue_id) for r in radius_join(sites, pts, 1000.0, 10).collect())
+    assert got == [(1, "near")] + [(k + 2, f"t{k:02d}") for k in range(9)]
+
+
 def test_null_safe_join_matches_null_keys(spark):
     a = spark.createDataFrame([(None, "x", 1), ("p", "x", 2)], "province string, country string, v int")
     b = spark.createDataFrame([(None, "x", 10), ("q", "x", 20)], "province string, country string, w int")
