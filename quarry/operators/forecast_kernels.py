@@ -412,6 +412,62 @@ def knn_tuned(x, y, x_new, ks=(5, 7, 9), n_boot=25, seed=0):
     return best_k, pred
 
 
+def _best_split(xs: np.ndarray, ys: np.ndarray):
+    """Index k (left = first k rows) maximising the drop in squared error, or None.
+
+    ``xs`` is sorted; splits fall only between distinct x values."""
+    n = len(xs)
+    cs = np.cumsum(ys)
+    k = np.arange(1, n)
+    valid = xs[1:] > xs[:-1]
+    if not valid.any():
+        return None
+    left, right = cs[:-1], cs[-1] - cs[:-1]
+    gain = left ** 2 / k + right ** 2 / (n - k)
+    gain = np.where(valid, gain, -np.inf)
+    best = int(np.argmax(gain))
+    if not gain[best] > cs[-1] ** 2 / n + 1e-12 * max(1.0, abs(cs[-1] ** 2 / n)):
+        return None
+    return best + 1
+
+
+def forest_regression(x, y, x_new, trees=500, node_size=5, seed=0):
+    """Bagged regression trees on one predictor (a random forest: with a single input every
+    split considers it), averaged over ``trees`` bootstrap samples.
+
+    Each tree is grown greedily on squared error until a node holds ``node_size`` rows or
+    fewer.  Only the nodes that some query point falls into are grown, which gives exactly
+    the prediction of the fully grown tree: a query beyond the training range follows one
+    path to the outermost leaf, so a forest cannot extrapolate and forecasts are flat."""
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    x_new = np.asarray(x_new, dtype=float)
+    n = len(x)
+    if n == 0:
+        return np.full(len(x_new), np.nan)
+    rng = np.random.default_rng(seed)
+    total = np.zeros(len(x_new))
+    for _ in range(trees):
+        idx = rng.integers(0, n, n)
+        order = np.argsort(x[idx], kind="stable")
+        xs, ys = x[idx][order], y[idx][order]
+        stack = [(0, n, np.arange(len(x_new)))]
+        while stack:
+            lo, hi, q = stack.pop()
+            seg_x, seg_y = xs[lo:hi], ys[lo:hi]
+            k = None if hi - lo <= node_size else _best_split(seg_x, seg_y)
+            if k is None:
+                total[q] += seg_y.mean()
+                continue
+            cut = (seg_x[k - 1] + seg_x[k]) / 2.0
+            go_left = x_new[q] <= cut
+            if go_left.any():
+                stack.append((lo, lo + k, q[go_left]))
+            if (~go_left).any():
+                stack.append((lo + k, hi, q[~go_left]))
+    return total / trees
+
+
 def svr_linear(x, y, x_new, c=1.0, eps=0.1):
     """Linear epsilon-insensitive support-vector regression on standardised x and y.
 

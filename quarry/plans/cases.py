@@ -175,26 +175,14 @@ def svr_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
                                            F.col("y_hat").alias("predicted"))
 
 
-def forest_trend_forecast(spark: SparkSession, root: str, trees: int = 500, depth: int = 8) -> DataFrame:
-    """Random-forest regression of cumulative cases on the date, all countries in one
-    MLlib fit with the country as a categorical feature (so each country gets its own
-    splits).  A forest cannot extrapolate: test dates get the value of the last leaf."""
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
+def forest_trend_forecast(spark: SparkSession, root: str, trees: int = 500) -> DataFrame:
+    """Random-forest regression of cumulative cases on the date, one forest of ``trees``
+    bootstrap trees per country, fitted in the grouped job that spreads countries over
+    tasks.  A forest cannot extrapolate: test dates get the mean of the last leaves."""
     long, _ = _country_long(spark, root)
-    data = long.withColumn("day", F.unix_date("date").cast("double"))
-    indexer = StringIndexer(inputCol="series", outputCol="series_ix", handleInvalid="keep").fit(data)
-    n_series = len(indexer.labels) + 1
-    feats = VectorAssembler(inputCols=["series_ix", "day"], outputCol="features")
-    data = feats.transform(indexer.transform(data))
-    train = data.filter(F.col("is_train") & F.col("y").isNotNull())
-    rf = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=depth,
-                               maxBins=max(32, n_series), featureSubsetStrategy="all", seed=7)
-    model = rf.fit(train)
-    pred = model.transform(data.filter(~F.col("is_train")))
-    return pred.select(F.col("series").alias("country"), "date", F.col("y").cast("bigint").alias("actual"),
-                       F.col("prediction").alias("predicted"))
+    pred = grouped_forecast(long, "forest", trees=trees, node_size=5, seed=7)
+    return _with_actual(pred, long).select(F.col("series").alias("country"), "date", "actual",
+                                           F.col("y_hat").alias("predicted"))
 
 
 def _global_long(spark: SparkSession, root: str, all_train: bool = False) -> DataFrame:

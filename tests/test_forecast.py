@@ -109,3 +109,41 @@ def test_smooth_series_runs_per_series(spark):
     long = _long(spark, [("a", list(planted(30)), 30), ("b", list(planted(20, seed=2)), 20)])
     out = smooth_series(long).groupBy("series").agg(F.count("*").alias("n")).collect()
     assert {r.series: r.n for r in out} == {"a": 30, "b": 20}
+
+
+def _full_tree(xs, ys, q, node_size=5):
+    """Grow the whole tree down to ``q`` the plain recursive way (the brute-force check)."""
+    if len(xs) <= node_size:
+        return ys.mean()
+    best, k_best = ys.sum() ** 2 / len(ys) + 1e-12, None
+    for k in range(1, len(xs)):
+        if xs[k] > xs[k - 1]:
+            g = ys[:k].sum() ** 2 / k + ys[k:].sum() ** 2 / (len(xs) - k)
+            if g > best + 1e-9:
+                best, k_best = g, k
+    if k_best is None:
+        return ys.mean()
+    cut = (xs[k_best - 1] + xs[k_best]) / 2
+    return _full_tree(xs[:k_best], ys[:k_best], q) if q <= cut else _full_tree(xs[k_best:], ys[k_best:], q)
+
+
+def test_forest_equals_fully_grown_bagged_trees():
+    rng = np.random.default_rng(5)
+    x = np.round(rng.uniform(0, 100, 80))  # repeated x values as well
+    y = np.sin(x / 10) + rng.normal(0, 0.1, 80)
+    q = np.array([-5.0, 3.3, 50.0, 99.9, 120.0])
+    got = K.forest_regression(x, y, q, trees=7, seed=11)
+    draw = np.random.default_rng(11)
+    want = np.zeros(len(q))
+    for _ in range(7):
+        idx = draw.integers(0, 80, 80)
+        o = np.argsort(x[idx], kind="stable")
+        want += [_full_tree(x[idx][o], y[idx][o], v) for v in q]
+    np.testing.assert_allclose(got, want / 7, rtol=1e-9)
+
+
+def test_forest_is_flat_beyond_the_data():
+    x = np.arange(200.0)
+    y = x ** 1.5
+    p = K.forest_regression(x, y, np.array([250.0, 400.0]), trees=50, seed=1)
+    assert p[0] == p[1] and y[-20] < p[0] <= y[-1]
