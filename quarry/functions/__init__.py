@@ -68,3 +68,11 @@ def scrub_tokens(c: Column, drop: tuple[str, ...] = ("Not assigned", "None", "")
     parts = F.split(c, sep.replace("|", "\\|"), -1)
     kept = F.filter(parts, lambda t: ~t.isin(*drop))
     return F.array_join(kept, sep)
+
+
+def split_fixed(c: Column, sep: str, n: int) -> list[Column]:
+    """Exactly ``n`` fields of ``c`` split on the literal ``sep``: the last field keeps the
+    rest of the text, missing fields are ''."""
+    import re
+    parts = F.split(c, re.escape(sep), n)
+    return [F.coalesce(F.get(parts, i), F.lit("")) for i in range(n)]

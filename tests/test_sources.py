@@ -10,7 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from quarry.sources import read_table, read_wide_days
+from quarry.functions import split_fixed
+from quarry.sources import read_csv, read_delimited, read_table, read_wide_days
+from quarry.sources.schemas import FILMS
 from quarry.sources.pages import read_team_pages, write_team_pages
 
 
@@ -37,3 +39,32 @@ def test_wide_days_rejects_a_non_day_column(spark):
     ok = read_wide_days(spark, data_dir("sf0.01"), "cases_wide")
     assert ok.schema["d2020_01_22"].dataType.simpleString() == "bigint"
     assert ok.filter(F.col("country").isNull()).count() == 0
+
+
+def test_delimited_text_round_trip(spark, tmp_path):
+    # Films written as 'id::title::genres' lines (titles hold commas, quotes and Unicode)
+    # read back field for field.
+    films = read_table(spark, data_dir("odd"), "films")
+    lines = films.select(F.concat_ws("::", F.col("film_id").cast("string"), "title", "genres").alias("value"))
+    path = str(tmp_path / "films.dat")
+    lines.write.text(path)
+    back = read_delimited(spark, path, FILMS)
+    want = sorted((r.film_id, r.title or "", r.genres or "") for r in films.collect() if "::" not in (r.title or ""))
+    kept = {w[0] for w in want}
+    got = sorted((r.film_id, r.title or "", r.genres or "") for r in back.collect() if r.film_id in kept)
+    assert got == want
+
+
+def test_csv_with_header_infers_types(spark, tmp_path):
+    path = str(tmp_path / "coords.csv")
+    read_table(spark, data_dir("odd"), "postal_coords").write.option("header", "true").csv(path)
+    back = read_csv(spark, path)
+    assert dict(back.dtypes) == {"postcode": "string", "latitude": "double", "longitude": "double"}
+    want = sorted(tuple(r) for r in read_table(spark, data_dir("odd"), "postal_coords").collect())
+    assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_split_fixed_keeps_the_rest_and_pads(spark):
+    df = spark.createDataFrame([("a::b::c::d",), ("a",), ("",)], "s string")
+    got = [tuple(r) for r in df.select(*split_fixed(F.col("s"), "::", 3)).collect()]
+    assert got == [("a", "b", "c::d"), ("a", "", ""), ("", "", "")]
