@@ -55,6 +55,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut a long lineage: reliable checkpoint when a checkpoint folder is set,
     otherwise a memory-and-disk persist (recomputed from lineage if an executor is lost)."""
-    if checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named in the session settings after the context started: hand it to the context.
+            spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
