@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import rtrim_text, scrub_tokens
 from quarry.session import work_dir
 from quarry.sources import publish, read_table, write_table
+from quarry.sources.html_tables import html_table_rows, table_columns
 
 UNASSIGNED = "Not assigned"
 # Tokens removed from merged neighbourhood lists: the unassigned marker, an empty-cell
@@ -15,6 +16,16 @@ UNASSIGNED = "Not assigned"
 DROPPED_TOKENS = ("Not assigned", "None", "")
 
 
+# Header labels of the stored postal-code table pages -> column names.
+PAGE_COLUMNS = {"Postcode": "postcode", "Borough": "borough", "Neighbourhood": "neighbourhood"}
+
+
+def postal_rows_from_pages(pages: DataFrame) -> DataFrame:
+    """Stored pages (page_id, html) to the rows of their first table, in the layout of the
+    ``postal_rows`` table: (page_id, row_pos, postcode, borough, neighbourhood)."""
+    return table_columns(html_table_rows(pages), PAGE_COLUMNS)
+
+
 def _merged(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "postal_rows").distinct()
     cells = rows.select("page_id", "row_pos", rtrim_text(F.col("postcode")).alias("postcode"),
