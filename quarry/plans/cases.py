@@ -267,6 +267,22 @@ def country_forecast(spark: SparkSession, root: str, min_obs: int = MIN_ETS_OBS)
     return simple.unionByName(smoothed).select(F.col("series").alias("country"), "date", "route", "y_hat")
 
 
+def country_forecast_scores(spark: SparkSession, root: str, min_obs: int = MIN_ETS_OBS) -> DataFrame:
+    """Per-country back-test error of the routed forecasts: RMSE and mean error of y_hat
+    against the country's actual total on the test dates, with its route and size, so the
+    countries and routes that drive the bottom-up error stand out."""
+    long, _ = _country_long(spark, root)
+    actual = long.filter(~F.col("is_train")).select(F.col("series").alias("country"), "date",
+                                                    F.col("y").alias("actual"))
+    fc = country_forecast(spark, root, min_obs).join(actual, ["country", "date"], "left")
+    err = F.col("y_hat") - F.col("actual")
+    return fc.groupBy("country", "route").agg(
+        F.count(err).alias("n_scored"),
+        F.sqrt(F.avg(F.pow(err, 2))).alias("rmse"),
+        F.avg(err).alias("mean_error"),
+        F.max("actual").alias("last_actual"))
+
+
 def bottom_up_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Sum of per-country forecasts per test date against the actual global series and the
     direct global exponential-smoothing forecast; both RMSEs repeat on every row."""

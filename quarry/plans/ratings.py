@@ -200,6 +200,32 @@ def rating_predict(spark: SparkSession, root: str, lam: float = 5.0) -> DataFram
                          (F.col("rating") - pred).alias("error"))
 
 
+def rating_effect_shrinkage(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
+    """How much regularisation moves each level: the unregularised (lam 0) and the ``lam``
+    effect of every factor level side by side, with its n and the difference.  Both come
+    from one fit with two slots on all clean ratings, so sparse levels (small n) show the
+    largest pull towards zero."""
+    clean = materialize(clean_ratings(spark, root).select("rating", *FACTORS))
+    model = fit_effects(clean, "rating", FACTORS, [0.0, lam])
+    plain = effect_rows(model, 0, names=FACTOR_NAMES).filter(F.col("factor") != "mean")
+    shrunk = effect_rows(model, 1, names=FACTOR_NAMES).filter(F.col("factor") != "mean")
+    return (plain.withColumnRenamed("effect", "effect_plain")
+            .join(shrunk.select("factor", "level", F.col("effect").alias("effect_regularised")), ["factor", "level"])
+            .select("factor", "level", "n", "effect_plain", "effect_regularised",
+                    (F.col("effect_regularised") - F.col("effect_plain")).alias("shift")))
+
+
+def weekly_effect_series(spark: SparkSession, root: str, lam: float = 5.0) -> DataFrame:
+    """The fitted week effects (``lam``, after film, user and genres) as a dated series
+    beside the number and mean of ratings that week: the time effect the model keeps once
+    the other factors are accounted for."""
+    clean = materialize(clean_ratings(spark, root).select("rating", *FACTORS))
+    model = fit_effects(clean, "rating", FACTORS, [lam])
+    weekly = clean.groupBy("week").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
+    effect = model.tables["week"].select("week", F.col("effect")[0].alias("week_effect"))
+    return weekly.join(effect, "week", "left").select("week", "n", "mean", "week_effect")
+
+
 def _holdout(df: DataFrame, seed: int, fraction: float = 0.1) -> DataFrame:
     strat = quantile_strata(df, "rating")
     drawn = exact_hash_draw(strat, fraction, ROW_KEY, seed, stratum_col="stratum")
@@ -390,21 +416,24 @@ UNION ALL SELECT 'films', 'genres', count(*) FILTER (WHERE genres IS NULL),
        count(*) FILTER (WHERE genres IS NULL) / count(*) FROM films
 """
 
-# Sequential lambda-5 effects: film, then user, genres and week on the remaining residual.
-EFFECTS_CTE_SQL = f"""
+def effects_cte_sql(lam: float) -> str:
+    """Sequential effects with one lam: film, then user, genres and week on the residual."""
+    return f"""
 clean AS ({CLEAN_RATINGS_SQL}),
 m AS (SELECT avg(rating) AS mu, count(*) AS n FROM clean),
-bf AS (SELECT film_id, count(*) AS n, sum(rating - mu) / (count(*) + 5) AS e FROM clean, m GROUP BY film_id),
-bu AS (SELECT c.user_id, count(*) AS n, sum(c.rating - m.mu - bf.e) / (count(*) + 5) AS e
+bf AS (SELECT film_id, count(*) AS n, sum(rating - mu) / (count(*) + {lam}) AS e FROM clean, m GROUP BY film_id),
+bu AS (SELECT c.user_id, count(*) AS n, sum(c.rating - m.mu - bf.e) / (count(*) + {lam}) AS e
        FROM clean c JOIN bf USING (film_id), m GROUP BY c.user_id),
-bg AS (SELECT c.genres, count(*) AS n, sum(c.rating - m.mu - bf.e - bu.e) / (count(*) + 5) AS e
+bg AS (SELECT c.genres, count(*) AS n, sum(c.rating - m.mu - bf.e - bu.e) / (count(*) + {lam}) AS e
        FROM clean c JOIN bf USING (film_id) JOIN bu USING (user_id), m GROUP BY c.genres),
-bw AS (SELECT c.week, count(*) AS n, sum(c.rating - m.mu - bf.e - bu.e - bg.e) / (count(*) + 5) AS e
+bw AS (SELECT c.week, count(*) AS n, sum(c.rating - m.mu - bf.e - bu.e - bg.e) / (count(*) + {lam}) AS e
        FROM clean c JOIN bf USING (film_id) JOIN bu USING (user_id) JOIN bg USING (genres), m GROUP BY c.week)
 """
 
-RATING_EFFECTS_SQL = f"""
-WITH {EFFECTS_CTE_SQL}
+
+def effect_rows_sql(lam: float) -> str:
+    return f"""
+WITH {effects_cte_sql(lam)}
 SELECT 'film' AS factor, CAST(film_id AS VARCHAR) AS level, n, e AS effect FROM bf
 UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), n, e FROM bu
 UNION ALL SELECT 'genres', genres, n, e FROM bg
@@ -412,6 +441,23 @@ UNION ALL SELECT 'week', strftime(week, '%Y-%m-%d'), n, e FROM bw
 UNION ALL SELECT 'mean', NULL, n, mu FROM m
 """
 
+
+EFFECTS_CTE_SQL = effects_cte_sql(5.0)
+
+RATING_EFFECTS_SQL = effect_rows_sql(5.0)
+
+RATING_EFFECT_SHRINKAGE_SQL = f"""
+SELECT p.factor, p.level, p.n, p.effect AS effect_plain, r.effect AS effect_regularised, r.effect - p.effect AS shift
+FROM ({effect_rows_sql(0.0)}) p JOIN ({effect_rows_sql(5.0)}) r USING (factor, level)
+WHERE p.factor <> 'mean'
+"""
+
+WEEKLY_EFFECT_SERIES_SQL = f"""
+WITH {EFFECTS_CTE_SQL},
+wk AS (SELECT week, count(*) AS n, avg(rating) AS mean FROM clean GROUP BY week)
+SELECT wk.week, wk.n, wk.mean, bw.e AS week_effect FROM wk LEFT JOIN bw USING (week)
+"""
+
 RATING_PREDICT_SQL = f"""
 WITH {EFFECTS_CTE_SQL}
 SELECT c.user_id, c.film_id, c.rated_at, c.rating, m.mu + bf.e + bu.e + bg.e + bw.e AS pred,
