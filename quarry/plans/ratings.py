@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import nearest_sunday
-from quarry.operators.effects import effect_rows, fit_effects, predict_slots, rmse_by_slot
+from quarry.operators.effects import effect_rows, fit_effects, predict_slots, prefix_rmse, rmse_by_slot
 from quarry.operators.joins import sized_broadcast
 from quarry.operators.splits import exact_hash_draw, quantile_strata, warm_holdout
 from quarry.session import materialize, work_dir
@@ -267,13 +267,12 @@ def holdout_report(spark: SparkSession, root: str, lam: float = 5.0) -> DataFram
                         F.count(F.lit(1)).alias("n_scored"))
     rows.append(mean_row.select(F.lit("mean").alias("method"), "rmse", "n_scored",
                                 F.lit(0).cast("bigint").alias("n_missing")))
-    for k, name in enumerate(LADDER, start=1):
-        m = rmse_by_slot(predict_slots(model, test, FACTORS[:k], how="left"), "rating", 2)
-        rows.append(m.select(F.lit(name).alias("method"), F.col("rmse_0").alias("rmse"),
-                             F.col("n_0").alias("n_scored"), F.col("miss_0").alias("n_missing")))
-        if k == len(FACTORS):
-            rows.append(m.select(F.lit("regularised").alias("method"), F.col("rmse_1").alias("rmse"),
-                                 F.col("n_1").alias("n_scored"), F.col("miss_1").alias("n_missing")))
+    # All nested models and both slots scored in one pass over the test rows.
+    m = materialize(prefix_rmse(model, test, "rating"))
+    slots = [(name, k, 0) for k, name in enumerate(LADDER, start=1)] + [("regularised", len(FACTORS), 1)]
+    for name, k, i in slots:
+        rows.append(m.select(F.lit(name).alias("method"), F.col(f"rmse_{k}_{i}").alias("rmse"),
+                             F.col(f"n_{k}_{i}").alias("n_scored"), F.col(f"miss_{k}_{i}").alias("n_missing")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
