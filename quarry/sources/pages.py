@@ -46,12 +46,13 @@ def read_team_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_team_pages(teams: DataFrame, path: str) -> str:
-    """Render a contest_teams table back into JSON result pages (one page per offset)."""
+    """Render a contest_teams table back into JSON result pages (one page per offset) in a
+    new folder ``path``."""
     node = F.struct(*[F.col(col).alias(api) for api, col, _ in TEAM_NODE_FIELDS])
     pages = (teams.groupBy("page_offset")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("node_pos"), node.alias("node")))).alias("nodes"))
              .select(F.col("page_offset").alias("offset"),
                      F.struct(F.struct(F.struct(F.transform("nodes", lambda x: x["node"]).alias("nodes"))
                                        .alias("teams")).alias("contest")).alias("data")))
-    pages.write.mode("overwrite").json(path)
+    pages.write.json(path)
     return path

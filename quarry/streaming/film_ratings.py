@@ -37,6 +37,13 @@ def _latest_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/v={max(versions)}" if versions else None
 
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a finished write (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,7 +70,10 @@ def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         bad = batch.filter(F.col("reason").isNotNull())
-        bad.write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id}")
+        quarantine = f"{state}/quarantine/batch={batch_id}"
+        if not _is_complete(batch.sparkSession, quarantine):
+            # A replayed batch replaces only its own unfinished output.
+            bad.write.mode("overwrite").parquet(quarantine)
         good = batch.filter(F.col("reason").isNull())
         updates = good.groupBy("film_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
@@ -80,6 +90,8 @@ def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame,
                            F.max("last_rated_at").alias("last_rated_at")))
         else:
             merged = updates
+        # A finished version of this batch returned above; all that overwrite can replace
+        # here is this batch's own unfinished output from an interrupted run.
         merged.write.mode("overwrite").parquet(f"{state}/results/v={batch_id}")
         batch.unpersist()
 
