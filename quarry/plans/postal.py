@@ -80,3 +80,17 @@ SELECT s.postcode, s.borough, CASE WHEN s.nb = '' THEN s.borough ELSE s.nb END A
        k.latitude, k.longitude
 FROM s JOIN postal_coords k ON k.postcode = s.postcode
 """
+
+# Reference SQL (DuckDB) for postal_missing_coords: merged directory rows whose postcode has
+# no coordinates.
+POSTAL_MISSING_COORDS_SQL = """
+WITH c AS (SELECT DISTINCT page_id, row_pos, regexp_replace(postcode, '\\s+$', '') AS postcode,
+                  regexp_replace(borough, '\\s+$', '') AS borough,
+                  regexp_replace(neighbourhood, '\\s+$', '') AS neighbourhood FROM postal_rows),
+m AS (SELECT postcode, borough, string_agg(neighbourhood, ',' ORDER BY page_id, row_pos) AS joined
+      FROM c WHERE borough <> 'Not assigned' GROUP BY postcode, borough),
+s AS (SELECT postcode, borough,
+             array_to_string(list_filter(string_split(joined, ','), lambda t: t NOT IN ('Not assigned', 'None', '')), ',')
+             AS nb FROM m)
+SELECT s.postcode, s.borough FROM s ANTI JOIN postal_coords k ON k.postcode = s.postcode
+"""

@@ -337,6 +337,18 @@ JOIN films f ON f.film_id = d.film_id
 WHERE d.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AND d.rated_at IS NOT NULL
 """
 
+RATINGS_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT d.user_id, d.film_id, d.rating, d.rated_at,
+         CASE WHEN d.rating IS NULL THEN 'null rating'
+              WHEN d.rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'rating off the half-star scale'
+              WHEN d.rated_at IS NULL THEN 'null rated_at'
+              WHEN f.film_id IS NULL THEN 'unknown film_id' END AS reason
+  FROM (SELECT DISTINCT user_id, film_id, rating, rated_at FROM ratings) d
+  LEFT JOIN films f ON f.film_id = d.film_id)
+WHERE reason IS NOT NULL
+"""
+
 RATING_SUMMARY_SQL = f"""
 WITH clean AS ({CLEAN_RATINGS_SQL})
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT film_id) AS n_films,

@@ -356,3 +356,13 @@ FROM wide
 
 
 CASHFLOW_SUMMARY_SQL = cashflow_summary_sql(2019)
+
+STATEMENT_QUARANTINE_SQL = f"""
+WITH t0 AS (SELECT DISTINCT * FROM statement_cells),
+t1 AS (SELECT entity, statement, batch, item_pos, {_CLEAN.format('item')} AS item, period, amount_text,
+              replace({_CLEAN.format('amount_text')}, ',', '') AS digits FROM t0)
+SELECT entity, statement, batch, item_pos, item, period, amount_text,
+       'amount does not parse as a whole number' AS reason
+FROM t1
+WHERE digits <> '' AND (NOT regexp_full_match(digits, '-?[0-9]+') OR TRY_CAST(digits AS BIGINT) IS NULL)
+"""
