@@ -136,7 +136,8 @@ def _country_long(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """(country series with is_train, global split).  Target rows are the test dates of
     the global series; a country's actual value is null on a date it lacks."""
     split = materialize(backtest_split(spark, root))
-    totals = country_daily_totals(spark, root).select("country", "date", "total_case")
+    # Countries x dates: small, and read twice below (training and target rows).
+    totals = materialize(country_daily_totals(spark, root).select("country", "date", "total_case"))
     test_dates = split.filter(F.col("split") == "test").select("date")
     train = (totals.join(split.filter(F.col("split") == "train").select("date"), "date")
              .select(F.col("country").alias("series"), "date", F.col("total_case").cast("double").alias("y"),

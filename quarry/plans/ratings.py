@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import nearest_sunday
-from quarry.operators.effects import effect_rows, fit_effects, predict_slots, prefix_rmse, rmse_by_slot
+from quarry.operators.effects import (effect_rows, fit_effects, fit_two_way_least_squares, predict_slots,
+                                      prefix_rmse, rmse_by_slot)
 from quarry.operators.joins import sized_broadcast
 from quarry.operators.splits import exact_hash_draw, quantile_strata, warm_holdout
 from quarry.session import materialize, work_dir
@@ -300,29 +301,21 @@ def lambda_sweep(spark: SparkSession, root: str) -> DataFrame:
     return long.withColumn("best", best)
 
 
-def factor_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Least squares on one-hot film and user indicators, scored on the hold-out.
-
-    Uses MLlib's distributed L-BFGS on sparse one-hot vectors; returns one row with the
-    hold-out RMSE and the counts behind it."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+def factor_regression(spark: SparkSession, root: str, max_iter: int = 50) -> DataFrame:
+    """Least squares on one-hot film and user indicators (no regularisation), scored on the
+    hold-out.
 
+    The indicator model is fitted by backfitting (alternating per-factor mean residuals,
+    which solve its normal equations) instead of a solver over an indicator matrix, so it
+    runs as grouped aggregations at any number of films and users.  Test rows with a film or
+    user unseen in training are counted as missing, as in the report."""
     split = _split_facts(spark, root)
     train = split.filter(~F.col("in_test"))
     test = split.filter(F.col("in_test"))
-    pipe = Pipeline(stages=[
-        StringIndexer(inputCols=["film_id", "user_id"], outputCols=["film_ix", "user_ix"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["film_ix", "user_ix"], outputCols=["film_oh", "user_oh"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["film_oh", "user_oh"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="rating", solver="l-bfgs", maxIter=50, regParam=0.0),
-    ])
-    fitted = pipe.fit(train)
-    pred = fitted.transform(test)
-    return pred.agg(F.lit("one-hot film+user least squares").alias("method"),
-                    F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
-                    F.count(F.lit(1)).alias("n_scored"))
+    model = fit_two_way_least_squares(train, "rating", ["film_id", "user_id"], max_iter=max_iter)
+    m = rmse_by_slot(predict_slots(model, test, how="left"), "rating", 1)
+    return m.select(F.lit("one-hot film+user least squares").alias("method"), F.col("rmse_0").alias("rmse"),
+                    F.col("n_0").alias("n_scored"), F.col("miss_0").alias("n_missing"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
