@@ -19,8 +19,9 @@ ROWS_SCHEMA = "page_id bigint, row_pos int, header array<string>, cells array<st
 
 
 class _FirstTable(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, first_row_header: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.first_row_header = first_row_header
         self.depth = 0          # nesting depth of <table> elements
         self.done = False       # the first table has closed
         self.header: list[str] | None = None
@@ -67,16 +68,19 @@ class _FirstTable(HTMLParser):
         self._close_cell()
         if self._row is None:
             return
-        if self._row_is_header and self.header is None:
+        if self.first_row_header and self.header is None and self._row:
+            self.header = self._row
+        elif self._row_is_header and self.header is None:
             self.header = self._row
         elif not self._row_is_header and self._row:
             self.rows.append(self._row)
         self._row = None
 
 
-def parse_first_table(html: str | None) -> tuple[list[str] | None, list[list[str]]]:
-    """(header cells or None, data rows) of the first table of one page."""
-    parser = _FirstTable()
+def parse_first_table(html: str | None, first_row_header: bool = False) -> tuple[list[str] | None, list[list[str]]]:
+    """(header cells or None, data rows) of the first table of one page.  The header is the
+    first ``th`` row, or with ``first_row_header`` the first row whatever its cell tags."""
+    parser = _FirstTable(first_row_header)
     if html:
         parser.feed(html)
         parser.close()
@@ -84,14 +88,15 @@ def parse_first_table(html: str | None) -> tuple[list[str] | None, list[list[str
     return parser.header, parser.rows
 
 
-def html_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+def html_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                    first_row_header: bool = False) -> DataFrame:
     """One row per data row of each page's first table: (page_id, row_pos, header, cells),
     ``row_pos`` counting data rows from 0 in page order.  Pages without a table give none."""
     def run(batches):
         for pdf in batches:
             out = {"page_id": [], "row_pos": [], "header": [], "cells": []}
             for pid, html in zip(pdf["page_id"], pdf["html"]):
-                header, rows = parse_first_table(html)
+                header, rows = parse_first_table(html, first_row_header)
                 for pos, cells in enumerate(rows):
                     out["page_id"].append(int(pid))
                     out["row_pos"].append(pos)
@@ -111,3 +116,15 @@ def table_columns(rows: DataFrame, names: dict[str, str]) -> DataFrame:
         return F.when(pos > 0, F.element_at("cells", pos.cast("int")))
 
     return rows.select("page_id", "row_pos", *[cell(label).alias(col) for label, col in names.items()])
+
+
+def html_statement_cells(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+    """Statement grids (first row: a label column, then one period per column; then one row
+    per line item) to cells: (page_id, item_pos, item, period, amount_text).
+
+    A column whose period header is blank is skipped; a page without rows gives none."""
+    rows = html_table_rows(pages, id_col, html_col, first_row_header=True)
+    cols = F.arrays_zip(F.slice("header", 2, 1 << 20).alias("period"), F.slice("cells", 2, 1 << 20).alias("amount_text"))
+    cells = rows.select("page_id", F.col("row_pos").alias("item_pos"), F.get("cells", 0).alias("item"),
+                        F.inline(cols))
+    return cells.filter(F.col("period").isNotNull() & (F.trim(F.col("period")) != ""))
