@@ -68,3 +68,24 @@ def test_split_fixed_keeps_the_rest_and_pads(spark):
     df = spark.createDataFrame([("a::b::c::d",), ("a",), ("",)], "s string")
     got = [tuple(r) for r in df.select(*split_fixed(F.col("s"), "::", 3)).collect()]
     assert got == [("a", "b", "c::d"), ("a", "", ""), ("", "", "")]
+
+
+def test_archive_member_lines_round_trip(spark, tmp_path):
+    import zipfile
+
+    from quarry.sources.archives import read_archive_lines, split_lines
+
+    rows = read_table(spark, data_dir("odd"), "ratings").collect()
+    text = [f"{r.user_id}::{r.film_id}::{'' if r.rating is None else r.rating}::{r.rated_at}" for r in rows]
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "a.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("dump/ratings.dat", "\n".join(text) + "\n")
+        z.writestr("dump/other.dat", "x\n")
+    with zipfile.ZipFile(folder / "b.zip", "w") as z:
+        z.writestr("readme.txt", "no ratings here\n")
+    lines = read_archive_lines(spark, str(folder), "ratings.dat")
+    got = lines.orderBy("line_no").collect()
+    assert [r.line for r in got] == text and {r.archive.rsplit("/", 1)[-1] for r in got} == {"a.zip"}
+    parts = split_lines(lines, ["user_id", "film_id", "rating", "rated_at"]).collect()
+    assert sorted((p.user_id, p.film_id) for p in parts) == sorted((str(r.user_id), str(r.film_id)) for r in rows)
