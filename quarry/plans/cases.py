@@ -18,17 +18,12 @@ from quarry.operators.forecast import grouped_forecast, linear_trend, smooth_ser
 from quarry.operators.joins import join_null_safe
 from quarry.session import materialize, work_dir
 from quarry.sources import publish, read_wide_days, write_report
-from quarry.sources.tables import DAY_COLUMN
+from quarry.sources.tables import day_columns, header_date
 
 SERIES_KEYS = ["province", "country", "lat", "lon"]
 BACKTEST_MONTHS = 2
 
 
-def _day_date(col: str) -> dt.date:
-    y, m, d = DAY_COLUMN.match(col).groups()
-    return dt.date(int(y), int(m), int(d))
-
-
 def validate_unique_series(df: DataFrame, table: str) -> None:
     """Fail when a series key (nulls equal) occurs twice in one wide table."""
     dup = df.groupBy(*SERIES_KEYS).count().filter(F.col("count") > 1).limit(5).collect()
@@ -51,13 +46,16 @@ def long_panel(spark: SparkSession, root: str, validate: bool = True) -> DataFra
     if validate:
         validate_unique_series(cases, "cases_wide")
         validate_unique_series(deaths, "deaths_wide")
-    days = sorted((c for c in cases.columns if DAY_COLUMN.match(c)), key=_day_date)
-    death_days = set(deaths.columns)
-    d = deaths.selectExpr(*SERIES_KEYS, *[f"`{c}` AS `x_{c}`" for c in days if c in death_days])
+    days = day_columns(cases)
+    # Deaths attach by date, whatever form the other table's headers take.
+    death_col = {header_date(c): c for c in day_columns(deaths)}
+    d = deaths.selectExpr(*SERIES_KEYS, *[f"`{death_col[header_date(c)]}` AS `x_{i}`"
+                                          for i, c in enumerate(days) if header_date(c) in death_col])
     wide = join_null_safe(cases, d, SERIES_KEYS, "left")
+    position = {c: i for i, c in enumerate(days)}
 
     def death(c: str) -> str:
-        return f"`x_{c}`" if c in death_days else "CAST(NULL AS BIGINT)"
+        return f"`x_{position[c]}`" if header_date(c) in death_col else "CAST(NULL AS BIGINT)"
 
     # One struct per day; the melt is a narrow generator over each wide row.  Written as one
     # SQL expression because hundreds of Column objects make plan construction slow.
@@ -66,7 +64,7 @@ def long_panel(spark: SparkSession, root: str, validate: bool = True) -> DataFra
         prev = days[i - 1] if i else None
         new_case = f"`{c}` - `{prev}`" if prev else "CAST(NULL AS BIGINT)"
         new_death = f"{death(c)} - {death(prev)}" if prev else "CAST(NULL AS BIGINT)"
-        rows.append(f"struct(DATE'{_day_date(c).isoformat()}' AS date, `{c}` AS total_case, "
+        rows.append(f"struct(DATE'{header_date(c).isoformat()}' AS date, `{c}` AS total_case, "
                     f"{death(c)} AS total_death, {new_case} AS new_case, {new_death} AS new_death)")
     return wide.selectExpr(*SERIES_KEYS, f"inline(array({', '.join(rows)}))")
 

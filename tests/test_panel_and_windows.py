@@ -13,7 +13,7 @@ from quarry.plans.statements import _trailing
 
 
 def _write_wide(spark, path, name, rows, days):
-    cols = ", ".join(f"{d} bigint" for d in days)
+    cols = ", ".join(f"`{d}` bigint" for d in days)
     spark.createDataFrame(rows, f"province string, country string, lat double, lon double, {cols}") \
         .write.mode("overwrite").parquet(os.path.join(path, f"{name}.parquet"))
 
@@ -55,3 +55,13 @@ def test_top_countries_ties_and_bottom(spark):
     got = [(r.direction, r.position, r.country) for r in cases.top_countries(spark, path, k=3).collect()]
     assert sorted(got) == sorted([("top", 1, "D"), ("top", 2, "A"), ("top", 3, "B"),
                                   ("bottom", 1, "C"), ("bottom", 2, "A"), ("bottom", 3, "B")])
+
+
+def test_day_headers_in_spreadsheet_forms_attach_by_date(spark):
+    path = tempfile.mkdtemp(prefix="quarry-panel-")
+    # Cases use R's mangled headers, deaths the plain month/day/year ones, in another order.
+    _write_wide(spark, path, "cases_wide", [("A", "X", 1.0, 1.0, 1, 3, 6)], ["X12.31.99", "X1.1.00", "X1.2.00"])
+    _write_wide(spark, path, "deaths_wide", [("A", "X", 1.0, 1.0, 2, 0, 1)], ["1/2/00", "12/31/99", "1/1/00"])
+    got = [(str(r.date), r.total_case, r.new_case, r.total_death, r.new_death)
+           for r in cases.case_panel(spark, path).orderBy("date").collect()]
+    assert got == [("1999-12-31", 1, None, 0, None), ("2000-01-01", 3, 2, 1, 1), ("2000-01-02", 6, 3, 2, 1)]
