@@ -10,6 +10,7 @@ shuffle; deaths attach by one null-safe join over wide rows, not over the long p
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,6 +116,25 @@ def country_case_summary(spark: SparkSession, root: str) -> DataFrame:
         F.col("mean").cast("double").alias("mean"), F.col("q")[3].alias("q3"), F.col("q")[4].alias("max"))
 
 
+def country_case_growth(spark: SparkSession, root: str, window_days: int = 14) -> DataFrame:
+    """Per country, cumulative cases on the last date and ``window_days`` earlier and the
+    doubling time over that window, ``window_days * ln 2 / ln(end / start)``: null unless
+    both counts are positive and the count grew.  The speed behind the rankings."""
+    totals = materialize(country_daily_totals(spark, root))
+    last = totals.agg(F.max("date")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "country string, start_case bigint, end_case bigint, doubling_days double")
+    start = last - dt.timedelta(days=window_days)
+    # Two dates per country survive the filter, which reaches the scan of the totals.
+    ends = totals.filter(F.col("date").isin(F.lit(last), F.lit(start)))
+    pair = ends.groupBy("country").agg(
+        F.max(F.when(F.col("date") == F.lit(last), F.col("total_case"))).alias("end_case"),
+        F.max(F.when(F.col("date") == F.lit(start), F.col("total_case"))).alias("start_case"))
+    growth = F.when((F.col("start_case") > 0) & (F.col("end_case") > F.col("start_case")),
+                    F.lit(window_days * math.log(2)) / F.log(F.col("end_case") / F.col("start_case")))
+    return pair.select("country", "start_case", "end_case", growth.alias("doubling_days"))
+
+
 # ---------------------------------------------------------------- back-test
 
 def backtest_cutoff(glob: DataFrame, months: int = BACKTEST_MONTHS) -> dt.date | None:
@@ -418,3 +438,14 @@ fit AS (SELECT country, regr_slope(total_case, x) AS b, regr_intercept(total_cas
 SELECT t.country, t.date, t.total_case AS actual, CASE WHEN fit.n >= 2 THEN fit.a + fit.b * t.x END AS predicted
 FROM t LEFT JOIN fit USING (country) WHERE t.split = 'test'
 """
+
+COUNTRY_CASE_GROWTH_SQL = f"""
+WITH t AS ({COUNTRY_DAILY_TOTALS_SQL}), l AS (SELECT max(date) AS last FROM t),
+p AS (SELECT country, max(CASE WHEN date = last THEN total_case END) AS end_case,
+             max(CASE WHEN date = CAST(last - INTERVAL 14 DAY AS DATE) THEN total_case END) AS start_case
+      FROM t, l GROUP BY country)
+SELECT country, start_case, end_case,
+       CASE WHEN start_case > 0 AND end_case > start_case THEN 14 * ln(2) / ln(end_case / start_case) END
+           AS doubling_days
+FROM p
+"""

@@ -227,6 +227,21 @@ def weekly_effect_series(spark: SparkSession, root: str, lam: float = 5.0) -> Da
     return weekly.join(effect, "week", "left").select("week", "n", "mean", "week_effect")
 
 
+def genre_effect_ranking(spark: SparkSession, root: str, lam: float = 5.0, min_n: int = 1000) -> DataFrame:
+    """Genre combinations with at least ``min_n`` ratings ranked by their fitted ``lam``
+    effect (what the genres add once film and user are accounted for), beside their raw mean
+    rating and its rank: separates taste for a genre from the films that carry it."""
+    clean = materialize(clean_ratings(spark, root).select("rating", *FACTORS))
+    model = fit_effects(clean, "rating", FACTORS, [lam])
+    raw = clean.groupBy("genres").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
+    eff = model.tables["genres"].select("genres", F.col("effect")[0].alias("effect"))
+    kept = raw.filter(F.col("n") >= min_n).join(eff, "genres")
+    return kept.select(
+        "genres", "n", "mean", "effect",
+        F.row_number().over(Window.orderBy(F.col("effect").desc(), "genres")).cast("int").alias("effect_rank"),
+        F.row_number().over(Window.orderBy(F.col("mean").desc(), "genres")).cast("int").alias("mean_rank"))
+
+
 def _holdout(df: DataFrame, seed: int, fraction: float = 0.1) -> DataFrame:
     strat = quantile_strata(df, "rating")
     drawn = exact_hash_draw(strat, fraction, ROW_KEY, seed, stratum_col="stratum")
@@ -468,3 +483,12 @@ SELECT c.user_id, c.film_id, c.rated_at, c.rating, m.mu + bf.e + bu.e + bg.e + b
        c.rating - (m.mu + bf.e + bu.e + bg.e + bw.e) AS error
 FROM clean c JOIN bf USING (film_id) JOIN bu USING (user_id) JOIN bg USING (genres) JOIN bw USING (week), m
 """
+
+GENRE_EFFECT_RANKING_SQL = f"""
+WITH {EFFECTS_CTE_SQL},
+raw AS (SELECT genres, count(*) AS n, avg(rating) AS mean FROM clean GROUP BY genres HAVING count(*) >= 1000)
+SELECT raw.genres, raw.n, raw.mean, bg.e AS effect,
+       CAST(row_number() OVER (ORDER BY bg.e DESC, raw.genres) AS INTEGER) AS effect_rank,
+       CAST(row_number() OVER (ORDER BY raw.mean DESC, raw.genres) AS INTEGER) AS mean_rank
+FROM raw JOIN bg USING (genres)
+"""

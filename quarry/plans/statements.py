@@ -145,6 +145,22 @@ def income_metrics(spark: SparkSession, root: str) -> DataFrame:
           for n, m in [("gross", "gross"), ("selling", "selling"), ("interest", "interest"), ("admin", "admin")]])
 
 
+MARGINS = ["gross_margin", "selling_margin", "interest_margin", "admin_margin"]
+
+
+def entity_margin_trends(spark: SparkSession, root: str, lag_quarters: int = 4) -> DataFrame:
+    """Per entity, each trailing-four-quarter margin in its latest quarter and the change
+    from ``lag_quarters`` quarter rows earlier (null when either is missing)."""
+    m = income_metrics(spark, root)
+    w = Window.partitionBy("entity").orderBy("period")
+    latest = Window.partitionBy("entity").orderBy(F.col("period").desc())
+    cols = []
+    for c in MARGINS:
+        cols += [F.col(c), (F.col(c) - F.lag(c, lag_quarters).over(w)).alias(f"{c}_change")]
+    out = m.select("entity", "period", *cols).withColumn("__last", F.row_number().over(latest) == 1)
+    return out.filter("__last").drop("__last")
+
+
 def _balance_wide(spark: SparkSession, root: str, labels: list[str]) -> DataFrame:
     facts = _first_facts(spark, root).filter((F.col("statement") == "balance") & F.col("quarter").isNotNull())
     return facts.groupBy("entity", "period").agg(
@@ -366,3 +382,13 @@ SELECT entity, statement, batch, item_pos, item, period, amount_text,
 FROM t1
 WHERE digits <> '' AND (NOT regexp_full_match(digits, '-?[0-9]+') OR TRY_CAST(digits AS BIGINT) IS NULL)
 """
+
+ENTITY_MARGIN_TRENDS_SQL = f"""
+WITH m AS ({INCOME_METRICS_SQL}),
+x AS (SELECT entity, period,
+             {", ".join(f"{c}, {c} - lag({c}, 4) OVER (PARTITION BY entity ORDER BY period) AS {c}_change"
+                        for c in MARGINS)},
+             row_number() OVER (PARTITION BY entity ORDER BY period DESC) AS rn
+      FROM m)
+SELECT entity, period, {", ".join(f"{c}, {c}_change" for c in MARGINS)} FROM x WHERE rn = 1
+"""
