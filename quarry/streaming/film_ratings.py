@@ -51,6 +51,39 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def upsert_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Apply one micro-batch of checked, de-duplicated ratings: quarantine its invalid rows
+    and write results version ``batch_id`` = previous version plus this batch's per-film
+    sums.  Idempotent: a batch replayed after a restart finds its own finished version
+    and changes nothing."""
+    batch = batch.persist()
+    bad = batch.filter(F.col("reason").isNotNull())
+    quarantine = f"{state}/quarantine/batch={batch_id}"
+    if not _is_complete(batch.sparkSession, quarantine):
+        # A replayed batch replaces only its own unfinished output.
+        bad.write.mode("overwrite").parquet(quarantine)
+    good = batch.filter(F.col("reason").isNull())
+    updates = good.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
+        F.max(F.timestamp_seconds("rated_at")).alias("last_rated_at"))
+    batch_spark = batch.sparkSession
+    prev_path = _latest_version(batch_spark, f"{state}/results")
+    if prev_path and prev_path.endswith(f"v={batch_id}"):
+        batch.unpersist()
+        return
+    if prev_path:
+        prev = batch_spark.read.parquet(prev_path)
+        merged = (prev.unionByName(updates).groupBy("film_id")
+                  .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
+                       F.max("last_rated_at").alias("last_rated_at")))
+    else:
+        merged = updates
+    # A finished version of this batch returned above; all that overwrite can replace
+    # here is this batch's own unfinished output from an interrupted run.
+    merged.write.mode("overwrite").parquet(f"{state}/results/v={batch_id}")
+    batch.unpersist()
+
+
 def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame, state: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the streaming query over Parquet ratings files under ``source``."""
@@ -67,35 +100,7 @@ def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame,
     checked = checked.withColumn("reason", reason).drop("__known")
     distinct = checked.dropDuplicates(["user_id", "film_id", "rating", "rated_at"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        bad = batch.filter(F.col("reason").isNotNull())
-        quarantine = f"{state}/quarantine/batch={batch_id}"
-        if not _is_complete(batch.sparkSession, quarantine):
-            # A replayed batch replaces only its own unfinished output.
-            bad.write.mode("overwrite").parquet(quarantine)
-        good = batch.filter(F.col("reason").isNull())
-        updates = good.groupBy("film_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
-            F.max(F.timestamp_seconds("rated_at")).alias("last_rated_at"))
-        batch_spark = batch.sparkSession
-        prev_path = _latest_version(batch_spark, f"{state}/results")
-        if prev_path and prev_path.endswith(f"v={batch_id}"):
-            batch.unpersist()
-            return
-        if prev_path:
-            prev = batch_spark.read.parquet(prev_path)
-            merged = (prev.unionByName(updates).groupBy("film_id")
-                      .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
-                           F.max("last_rated_at").alias("last_rated_at")))
-        else:
-            merged = updates
-        # A finished version of this batch returned above; all that overwrite can replace
-        # here is this batch's own unfinished output from an interrupted run.
-        merged.write.mode("overwrite").parquet(f"{state}/results/v={batch_id}")
-        batch.unpersist()
-
-    writer = (distinct.writeStream.foreachBatch(upsert)
+    writer = (distinct.writeStream.foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, state))
               .option("checkpointLocation", f"{state}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

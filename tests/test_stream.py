@@ -29,3 +29,19 @@ def test_restart_neither_loses_nor_double_counts(spark):
     last = {r.film_id: r.last_rated_at for r in film_rating_results(spark, f"{base}/state")
             .select("film_id", F.unix_timestamp("last_rated_at").alias("last_rated_at")).collect()}
     assert last == {1: 2000, 2: 500}
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from quarry.streaming.film_ratings import upsert_batch
+
+    state = tempfile.mkdtemp(prefix="quarry-upsert-")
+    schema = "user_id bigint, film_id bigint, rating double, rated_at bigint, reason string"
+    b0 = spark.createDataFrame([(1, 1, 4.0, 10, None), (2, 1, 2.0, 20, None), (3, 5, 9.0, 5, "off scale")], schema)
+    b1 = spark.createDataFrame([(4, 1, 3.0, 15, None), (5, 2, 5.0, 30, None)], schema)
+    upsert_batch(b0, 0, state)
+    upsert_batch(b1, 1, state)
+    # A restart replays the last batch whose commit was not recorded.
+    upsert_batch(b1, 1, state)
+    got = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()}
+    assert got == {1: (3, 3.0), 2: (1, 5.0)}
+    assert spark.read.parquet(f"{state}/quarantine").count() == 1
