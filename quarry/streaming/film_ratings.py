@@ -1,12 +1,14 @@
 """Per-film rating count, mean and latest time, kept current while ratings arrive.
 
-Structured Streaming job: ratings files are read as a stream, validated like the batch
-clean table, de-duplicated across the whole stream (an exact repeat counts once however far
-apart the copies arrive, so the de-duplication state has no watermark), and aggregated per
-film with no lateness cut-off.  Each micro-batch upserts the changed films into a results
-table written as numbered versions (a replayed batch rewrites its own version, so a restart
-neither loses nor double counts), and invalid rows go to a quarantine table.  The
-checkpoint folder makes the job resumable.
+Structured Streaming job: ratings files are read as a stream and validated like the batch
+clean table.  Valid rows are de-duplicated across the whole stream (an exact repeat counts
+once however far apart the copies arrive, so that state has no watermark) and aggregated
+per film with no lateness cut-off; both states live in the session's state store.  Each
+micro-batch appends the new totals of the films it changed to an upsert log, one folder per
+batch (a replayed batch rewrites only its own folder), and the results table is the newest
+row of every film in that log.  Invalid rows, de-duplicated the same way, go to a quarantine
+table through Spark's exactly-once file sink.  Checkpoints make both queries resumable, so a
+restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -22,25 +24,9 @@ from quarry.sources.schemas import RATINGS
 from quarry.sources.tables import table_path
 
 
-def _latest_version(spark: SparkSession, folder: str) -> str | None:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return f"{folder}/v={max(versions)}" if versions else None
-
-
-def _is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a finished write (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
@@ -51,42 +37,21 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Apply one micro-batch of checked, de-duplicated ratings: quarantine its invalid rows
-    and write results version ``batch_id`` = previous version plus this batch's per-film
-    sums.  Idempotent: a batch replayed after a restart finds its own finished version
-    and changes nothing."""
-    batch = batch.persist()
-    bad = batch.filter(F.col("reason").isNotNull())
-    quarantine = f"{state}/quarantine/batch={batch_id}"
-    if not _is_complete(batch.sparkSession, quarantine):
-        # A replayed batch replaces only its own unfinished output.
-        bad.write.mode("overwrite").parquet(quarantine)
-    good = batch.filter(F.col("reason").isNull())
-    updates = good.groupBy("film_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
-        F.max(F.timestamp_seconds("rated_at")).alias("last_rated_at"))
-    batch_spark = batch.sparkSession
-    prev_path = _latest_version(batch_spark, f"{state}/results")
-    if prev_path and prev_path.endswith(f"v={batch_id}"):
-        batch.unpersist()
-        return
-    if prev_path:
-        prev = batch_spark.read.parquet(prev_path)
-        merged = (prev.unionByName(updates).groupBy("film_id")
-                  .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
-                       F.max("last_rated_at").alias("last_rated_at")))
-    else:
-        merged = updates
-    # A finished version of this batch returned above; all that overwrite can replace
-    # here is this batch's own unfinished output from an interrupted run.
-    merged.write.mode("overwrite").parquet(f"{state}/results/v={batch_id}")
-    batch.unpersist()
+UPDATES_SCHEMA = "film_id bigint, n bigint, rating_sum double, last_rated_at timestamp, batch bigint"
+
+
+def write_updates(totals: DataFrame, batch_id: int, state: str) -> None:
+    """Append one micro-batch's new per-film totals to the upsert log.  A batch replayed
+    after a restart recomputes the same rows from the state store and replaces only its own
+    folder, so the log never double counts."""
+    (totals.select("film_id", "n", "rating_sum", "last_rated_at")
+     .write.mode("overwrite").parquet(f"{state}/updates/batch={batch_id}"))
 
 
 def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame, state: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the streaming query over Parquet ratings files under ``source``."""
+    """Start the two streaming queries (quarantine, per-film upserts) over Parquet ratings
+    files under ``source``; returns both."""
     reader = spark.readStream.schema(RATINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -98,20 +63,35 @@ def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame,
               .when(F.col("rated_at").isNull(), "null rated_at")
               .when(F.col("__known").isNull(), "unknown film_id"))
     checked = checked.withColumn("reason", reason).drop("__known")
-    distinct = checked.dropDuplicates(["user_id", "film_id", "rating", "rated_at"])
+    keys = ["user_id", "film_id", "rating", "rated_at"]
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+
+    bad = checked.filter(F.col("reason").isNotNull()).dropDuplicates(keys)
+    quarantine = (bad.writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{state}/quarantine")
+                  .option("checkpointLocation", f"{state}/checkpoint/quarantine")
+                  .trigger(**trigger).start())
 
-    writer = (distinct.writeStream.foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, state))
-              .option("checkpointLocation", f"{state}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    good = checked.filter(F.col("reason").isNull()).dropDuplicates(keys)
+    totals = good.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
+        F.max(F.timestamp_seconds("rated_at")).alias("last_rated_at"))
+    upserts = (totals.writeStream.outputMode("update")
+               .foreachBatch(lambda batch, batch_id: write_updates(batch, batch_id, state))
+               .option("checkpointLocation", f"{state}/checkpoint/totals")
+               .trigger(**trigger).start())
+    return [quarantine, upserts]
 
 
 def film_rating_results(spark: SparkSession, state: str) -> DataFrame:
-    latest = _latest_version(spark, f"{state}/results")
-    if latest is None:
+    """The results table: the newest upserted row of every film."""
+    if not _exists(spark, f"{state}/updates"):
         return spark.createDataFrame([], "film_id bigint, n bigint, mean_rating double, last_rated_at timestamp")
-    res = spark.read.parquet(latest)
-    return res.select("film_id", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"), "last_rated_at")
+    log = spark.read.schema(UPDATES_SCHEMA).parquet(f"{state}/updates")
+    latest = log.groupBy("film_id").agg(
+        F.max_by(F.struct("n", "rating_sum", "last_rated_at"), F.col("batch")).alias("r"))
+    return latest.select("film_id", "r.n", (F.col("r.rating_sum") / F.col("r.n")).alias("mean_rating"),
+                         "r.last_rated_at")
 
 
 def film_rating_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -125,10 +105,10 @@ def film_rating_stream(spark: SparkSession, root: str, state: str | None = None)
     source = table_path(root, "ratings")
     if _is_file(spark, source):
         source = source[:-1] + "[" + source[-1] + "]"
-    query = start_film_rating_stream(spark, source, films, state)
-    query.awaitTermination()
-    if query.exception():
-        raise RuntimeError(str(query.exception()))
+    for query in start_film_rating_stream(spark, source, films, state):
+        query.awaitTermination()
+        if query.exception():
+            raise RuntimeError(str(query.exception()))
     return film_rating_results(spark, state)
 
 

@@ -17,11 +17,11 @@ def test_restart_neither_loses_nor_double_counts(spark):
     # Second file: an exact repeat of an earlier row, a late row and an off-scale rating.
     second = [(1, 1, 4.0, 1000), (6, 2, 1.0, 100), (7, 2, 2.2, 300)]
     spark.createDataFrame(first, RATINGS).coalesce(1).write.parquet(f"{base}/in/part=1")
-    q = start_film_rating_stream(spark, f"{base}/in", films, f"{base}/state")
-    q.awaitTermination()
+    for q in start_film_rating_stream(spark, f"{base}/in", films, f"{base}/state"):
+        q.awaitTermination()
     spark.createDataFrame(second, RATINGS).coalesce(1).write.parquet(f"{base}/in/part=2")
-    q = start_film_rating_stream(spark, f"{base}/in", films, f"{base}/state")
-    q.awaitTermination()
+    for q in start_film_rating_stream(spark, f"{base}/in", films, f"{base}/state"):
+        q.awaitTermination()
     got = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, f"{base}/state").collect()}
     assert got == {1: (2, 3.5), 2: (2, 3.0)}
     bad = spark.read.parquet(f"{base}/state/quarantine").select("reason").collect()
@@ -32,16 +32,15 @@ def test_restart_neither_loses_nor_double_counts(spark):
 
 
 def test_replayed_batch_changes_nothing(spark):
-    from quarry.streaming.film_ratings import upsert_batch
+    from quarry.streaming.film_ratings import write_updates
 
     state = tempfile.mkdtemp(prefix="quarry-upsert-")
-    schema = "user_id bigint, film_id bigint, rating double, rated_at bigint, reason string"
-    b0 = spark.createDataFrame([(1, 1, 4.0, 10, None), (2, 1, 2.0, 20, None), (3, 5, 9.0, 5, "off scale")], schema)
-    b1 = spark.createDataFrame([(4, 1, 3.0, 15, None), (5, 2, 5.0, 30, None)], schema)
-    upsert_batch(b0, 0, state)
-    upsert_batch(b1, 1, state)
+    schema = "film_id bigint, n bigint, rating_sum double, last_rated_at timestamp"
+    b0 = spark.createDataFrame([(1, 2, 6.0, None), (2, 1, 5.0, None)], schema)
+    b1 = spark.createDataFrame([(1, 3, 9.0, None)], schema)
+    write_updates(b0, 0, state)
+    write_updates(b1, 1, state)
     # A restart replays the last batch whose commit was not recorded.
-    upsert_batch(b1, 1, state)
+    write_updates(b1, 1, state)
     got = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()}
     assert got == {1: (3, 3.0), 2: (1, 5.0)}
-    assert spark.read.parquet(f"{state}/quarantine").count() == 1
