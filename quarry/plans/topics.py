@@ -17,6 +17,33 @@ SPLIT_SEED = 1337
 TEST_FRACTION = 0.2
 
 
+START_ID = 1
+RANK_OFFSET = 3
+
+
+def encode_top_words(docs: DataFrame, tokens_col: str = "tokens", num_words: int = NUM_WORDS,
+                     id_col: str = "doc_id") -> DataFrame:
+    """Raw token lists to word ids: words ranked by corpus frequency (ties by the word) get
+    ``rank + 3``; ids at or above ``num_words`` become the out-of-vocabulary id 2; every
+    sequence starts with 1.  Returns (``id_col``, word_ids).
+
+    Word counts are partial aggregates, the top ``num_words - 4`` words come from a
+    distributed top-k, and only that bounded vocabulary is broadcast back to the tokens."""
+    tokens = docs.select(id_col, F.posexplode(tokens_col).alias("pos", "word"))
+    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Ranks start at 1, so ids run from 4; those below num_words keep their word.
+    top = max(num_words - RANK_OFFSET - 1, 0)
+    vocab = (counts.orderBy(F.col("n").desc(), F.col("word")).limit(top)
+             .withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word")))))
+    ids = tokens.join(F.broadcast(vocab.select("word", "rank")), "word", "left").select(
+        id_col, "pos", F.coalesce(F.col("rank") + RANK_OFFSET, F.lit(OOV_ID)).cast("int").alias("wid"))
+    seqs = ids.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("pos", "wid"))).alias("s"))
+    encoded = seqs.select(id_col, F.concat(F.array(F.lit(START_ID)),
+                                           F.transform("s", lambda x: x["wid"])).alias("word_ids"))
+    empty = docs.join(encoded, id_col, "left_anti").select(id_col, F.array(F.lit(START_ID)).alias("word_ids"))
+    return encoded.unionByName(empty)
+
+
 def topic_vocabulary_encode(spark: SparkSession, root: str, num_words: int = NUM_WORDS) -> DataFrame:
     d = read_table(spark, root, "topic_docs")
     capped = F.transform("word_ids", lambda w: F.when(w >= num_words, F.lit(OOV_ID)).otherwise(w))

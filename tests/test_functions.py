@@ -60,3 +60,19 @@ def test_safe_ratio_and_clamp(spark):
     got = df.select(safe_ratio(F.col("a"), F.col("b"), 100.0).alias("r"), clamp_lower(F.col("a")).alias("c")).collect()
     assert [r.r for r in got] == [250.0, None, None, -300.0]
     assert [r.c for r in got] == [10, 1, None, 0]
+
+
+def test_encode_top_words_matches_a_plain_count(spark):
+    from collections import Counter
+
+    from quarry.plans.topics import encode_top_words
+
+    # Made-up token lists, with ties in frequency, an empty document and a missing one.
+    docs = [(1, ["b", "a", "c", "a"]), (2, ["c", "b", "d", "e", "a"]), (3, []), (4, None), (5, ["e", "zz"])]
+    df = spark.createDataFrame(docs, "doc_id bigint, tokens array<string>")
+    got = {r.doc_id: list(r.word_ids) for r in encode_top_words(df, num_words=6).collect()}
+    freq = Counter(w for _, t in docs for w in (t or []))
+    ranked = sorted(freq, key=lambda w: (-freq[w], w))
+    ids = {w: i + 4 for i, w in enumerate(ranked)}
+    want = {d: [1] + [ids[w] if ids[w] < 6 else 2 for w in (t or [])] for d, t in docs}
+    assert got == want
