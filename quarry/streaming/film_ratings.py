@@ -83,15 +83,59 @@ def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame,
     return [quarantine, upserts]
 
 
+def _latest_snapshot(spark: SparkSession, state: str) -> int | None:
+    """Batch id of the newest finished snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{state}/snapshots")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    done = [int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(folder)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _current_rows(spark: SparkSession, state: str) -> DataFrame | None:
+    """Newest (n, rating_sum, last_rated_at) per film: the newest snapshot plus the upsert
+    log's later batches, whose older folders are pruned by the batch filter."""
+    upto = _latest_snapshot(spark, state)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(UPDATES_SCHEMA).parquet(f"{state}/snapshots/upto={upto}")
+                     .withColumn("batch", F.lit(upto).cast("bigint")))
+    if _exists(spark, f"{state}/updates"):
+        log = spark.read.schema(UPDATES_SCHEMA).parquet(f"{state}/updates")
+        parts.append(log if upto is None else log.filter(F.col("batch") > upto))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("film_id").agg(
+        F.max_by(F.struct("n", "rating_sum", "last_rated_at", "batch"), F.col("batch")).alias("r"))
+    return latest.select("film_id", "r.n", "r.rating_sum", "r.last_rated_at", "r.batch")
+
+
 def film_rating_results(spark: SparkSession, state: str) -> DataFrame:
     """The results table: the newest upserted row of every film."""
-    if not _exists(spark, f"{state}/updates"):
+    rows = _current_rows(spark, state)
+    if rows is None:
         return spark.createDataFrame([], "film_id bigint, n bigint, mean_rating double, last_rated_at timestamp")
-    log = spark.read.schema(UPDATES_SCHEMA).parquet(f"{state}/updates")
-    latest = log.groupBy("film_id").agg(
-        F.max_by(F.struct("n", "rating_sum", "last_rated_at"), F.col("batch")).alias("r"))
-    return latest.select("film_id", "r.n", (F.col("r.rating_sum") / F.col("r.n")).alias("mean_rating"),
-                         "r.last_rated_at")
+    return rows.select("film_id", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"), "last_rated_at")
+
+
+def snapshot_film_results(spark: SparkSession, state: str) -> int | None:
+    """Write the current per-film rows as a snapshot labelled with the newest batch id they
+    include, so later reads skip the log folders up to it.  Nothing is deleted.  Returns
+    the label, or None when there is nothing to snapshot."""
+    rows = _current_rows(spark, state)
+    if rows is None:
+        return None
+    rows = rows.persist()
+    upto = rows.agg(F.max("batch")).first()[0]
+    if upto is not None and upto != _latest_snapshot(spark, state):
+        rows.drop("batch").write.parquet(f"{state}/snapshots/upto={upto}")
+    rows.unpersist()
+    return upto
 
 
 def film_rating_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -44,3 +44,18 @@ def test_replayed_batch_changes_nothing(spark):
     write_updates(b1, 1, state)
     got = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()}
     assert got == {1: (3, 3.0), 2: (1, 5.0)}
+
+
+def test_snapshot_keeps_results_and_later_batches_apply(spark):
+    from quarry.streaming.film_ratings import snapshot_film_results, write_updates
+
+    state = tempfile.mkdtemp(prefix="quarry-snapshot-")
+    schema = "film_id bigint, n bigint, rating_sum double, last_rated_at timestamp"
+    write_updates(spark.createDataFrame([(1, 2, 6.0, None), (2, 1, 5.0, None)], schema), 0, state)
+    write_updates(spark.createDataFrame([(1, 3, 9.0, None)], schema), 1, state)
+    before = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()}
+    assert snapshot_film_results(spark, state) == 1
+    assert {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()} == before
+    write_updates(spark.createDataFrame([(2, 2, 7.0, None)], schema), 2, state)
+    after = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()}
+    assert after == {1: (3, 3.0), 2: (2, 3.5)}
