@@ -89,6 +89,22 @@ def _linked(spans: DataFrame, scope: int) -> DataFrame:
             .unionByName(endpoints.select("row", "kind", "start", "end")))
 
 
+def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret of their texts replaced by ``mark``; overlapping secrets share one.
+    Columns and rows stay as they are; rows that share a doc_id must share their text's secrets,
+    so each text is matched by its hash as well."""
+    found = secret_spans(docs.select(F.struct("doc_id", F.xxhash64("text")).alias("doc_id"), "text")).where(F.size("spans") > 0)
+    found = stored(found.select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"]), "texts-with-secrets")
+    same = F.struct("doc_id", F.xxhash64("text")).eqNullSafe(F.col("_key"))
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("until"))
+    masked = F.aggregate("_spans", start, lambda done, s: F.when(s.end <= done.until, done).otherwise(F.struct(
+        F.concat(done.text, F.when(s.start < done.until, F.lit("")).otherwise(F.concat(
+            F.substring(F.col("text"), (done.until + 1).cast("int"), (s.start - done.until).cast("int")), F.lit(mark)))).alias("text"),
+        s.end.alias("until"))), lambda done: F.concat(done.text, F.substring(F.col("text"), (done.until + 1).cast("int"), F.length("text"))))
+    return docs.join(found, same, "left").withColumn(
+        "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and positions of secrets per stored document."""
     found = secret_spans(spark.read.parquet(f"{root}/documents.parquet"))

@@ -14,24 +14,19 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.storage import stored
+from quarry.llm.texts import pieces
 
 SEED = 42
-PIECE = 1 << 20  # bytes of text split into words at a time
 
 
 def _word_runs(text: bytes, width: int) -> Iterator[list[bytes]]:
-    """Words of a text in pieces of about PIECE bytes; each piece but the first starts with the
-    last ``width - 1`` words of the one before, so every shingle lies in exactly one piece."""
+    """Words of a text piece by piece; each piece but the first starts with the last ``width - 1``
+    words of the one before, so every shingle lies in exactly one piece."""
     carried: list[bytes] = []
-    start = 0
-    while start < len(text):
-        end = start + PIECE
-        while end < len(text) and not text[end:end + 1].isspace():
-            end += 1
-        words = carried + text[start:end].lower().split()
+    for piece in pieces(text):
+        words = carried + piece.lower().split()
         yield words
         carried = words[-(width - 1):] if width > 1 else []
-        start = end
 
 
 def fingerprint(text: bytes | None, width: int) -> int:
@@ -123,6 +118,14 @@ def simhash_groups(docs: DataFrame, width: int = 3, max_bits: int = 2, segments:
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with the smallest doc_id of each near-duplicate group; columns stay as they are.
+    Rows that repeat both the id and the text count as one, other rows of a kept id stay."""
+    kept = simhash_groups(docs, width, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = stored(kept.select(F.col("doc_id").alias("_kept")).distinct(), "kept-ids")
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all stored documents at 3-word shingles and 2 bits."""
     return simhash_groups(spark.read.parquet(f"{root}/documents.parquet"), width=3, max_bits=2)
