@@ -122,7 +122,7 @@ def one_of_each_group(docs: DataFrame, width: int = 3, max_bits: int = 2) -> Dat
     """``docs`` with the smallest doc_id of each near-duplicate group; columns stay as they are.
     Rows that repeat both the id and the text count as one, other rows of a kept id stay."""
     kept = simhash_groups(docs, width, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(kept.select(F.col("doc_id").alias("_kept")).distinct(), "kept-ids")
+    kept = stored(kept.select(F.col("doc_id").alias("_kept")).distinct(), "kept-ids").hint("merge")  # as many as documents
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
