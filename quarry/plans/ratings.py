@@ -106,7 +106,11 @@ def _with_ties_rank(counts: DataFrame, value: str, k: int) -> DataFrame:
     if kth is None:
         return counts.withColumn("rank", F.lit(None).cast("int")).limit(0)
     top = counts.filter(F.col(value) >= F.lit(kth))
-    return top.withColumn("rank", F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
+    # Rank the at most k distinct values, not the rows: any number of rows may tie.
+    before = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = top.groupBy(value).agg(F.count(F.lit(1)).alias("__n")).select(
+        value, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias("rank"))
+    return top.join(F.broadcast(ranks), value)
 
 
 def most_rated_films(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -124,20 +128,16 @@ def most_active_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame
 def user_activity_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over [min, max] of ratings per user; the last bin includes max."""
     per_user = clean_ratings(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
-    lo, hi = per_user.agg(F.min("c"), F.max("c")).first()
-    lo = float(lo or 0)
-    hi = float(hi or 0)
+    lo, hi = (int(x or 0) for x in per_user.agg(F.min("c"), F.max("c")).first())
     w = (hi - lo) / bins
-    if w > 0:
-        b = F.least(F.floor((F.col("c") - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins))
-    else:
-        b = F.lit(1)
+    # In whole numbers, so that a count on a bin's lower bound never falls below it.
+    b = F.expr(f"least((c - {lo}) * {bins} div {hi - lo} + 1, {bins})") if hi > lo else F.lit(1)
     counts = per_user.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n_users"))
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (spine.join(counts, "bin", "left")
             .select("bin",
-                    (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
-                    (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"),
+                    (F.lit(float(lo)) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
+                    (F.lit(float(lo)) + F.col("bin") * F.lit(w)).alias("upper"),
                     F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users")))
 
 
@@ -316,7 +316,15 @@ def lambda_sweep(spark: SparkSession, root: str) -> DataFrame:
     return long.withColumn("best", best)
 
 
-def factor_regression(spark: SparkSession, root: str, max_iter: int = 50) -> DataFrame:
+def user_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per user and calendar year (UTC), with the number and share of half-star ones."""
+    half = F.count_if(F.col("rating") % 1 != 0)
+    counts = clean_ratings(spark, root).groupBy("user_id", F.year("rated_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), half.alias("n_half"))
+    return counts.withColumn("half_share", F.col("n_half") / F.col("n"))
+
+
+def factor_regression(spark: SparkSession, root: str, max_iter: int = 500) -> DataFrame:
     """Least squares on one-hot film and user indicators (no regularisation), scored on the
     hold-out.
 
@@ -385,11 +393,19 @@ r AS (SELECT *, rank() OVER (ORDER BY n DESC) AS rk FROM c)
 SELECT user_id, n AS n_ratings, mean_rating, CAST(rk AS INTEGER) AS rank FROM r WHERE rk <= 100
 """
 
+USER_ACTIVITY_BY_YEAR_SQL = f"""
+WITH clean AS ({CLEAN_RATINGS_SQL})
+SELECT user_id, CAST(year(rated_at) AS INTEGER) AS year, count(*) AS n, count(*) FILTER (rating % 1 <> 0) AS n_half,
+       count(*) FILTER (rating % 1 <> 0) / count(*) AS half_share
+FROM clean GROUP BY ALL
+"""
+
 USER_ACTIVITY_HISTOGRAM_SQL = f"""
 WITH clean AS ({CLEAN_RATINGS_SQL}),
 c AS (SELECT user_id, count(*) AS c FROM clean GROUP BY user_id),
 s AS (SELECT CAST(min(c) AS DOUBLE) AS lo, CAST(max(c) AS DOUBLE) AS hi, (max(c) - min(c)) / 30.0 AS w FROM c),
-b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE CAST(least(floor((c.c - s.lo) / s.w) + 1, 30) AS INTEGER) END AS bin
+b AS (SELECT CASE WHEN s.w = 0 THEN 1
+             ELSE CAST(least((c.c - CAST(s.lo AS BIGINT)) * 30 // CAST(s.hi - s.lo AS BIGINT) + 1, 30) AS INTEGER) END AS bin
       FROM c, s),
 spine AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31))
 SELECT spine.bin, s.lo + (spine.bin - 1) * s.w AS lower, s.lo + spine.bin * s.w AS upper,

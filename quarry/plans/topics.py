@@ -3,6 +3,7 @@ label profile, a seeded split, the network and its test metrics."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from quarry.operators.network import save_network, score_network, train_network
 from quarry.operators.splits import exact_hash_draw
 from quarry.session import materialize, work_dir
 from quarry.sources import read_table, write_table
+from quarry.sources.sinks import publish
 
 NUM_WORDS = 1000
 OOV_ID = 2
@@ -21,6 +23,15 @@ START_ID = 1
 RANK_OFFSET = 3
 
 
+def top_words(docs: DataFrame, tokens_col: str, num_words: int) -> DataFrame:
+    """The vocabulary: the most frequent words (ties by the word) with count and id.  Ranks start
+    at 1, so ids run from 4; only those below ``num_words`` are listed."""
+    counts = docs.select(F.explode(tokens_col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    falling = [F.col("n").desc(), F.col("word")]
+    top = counts.orderBy(*falling).limit(max(num_words - RANK_OFFSET - 1, 0))
+    return top.withColumn("id", F.row_number().over(Window.orderBy(*falling)) + RANK_OFFSET)
+
+
 def encode_top_words(docs: DataFrame, tokens_col: str = "tokens", num_words: int = NUM_WORDS,
                      id_col: str = "doc_id") -> DataFrame:
     """Raw token lists to word ids: words ranked by corpus frequency (ties by the word) get
@@ -30,13 +41,9 @@ def encode_top_words(docs: DataFrame, tokens_col: str = "tokens", num_words: int
     Word counts are partial aggregates, the top ``num_words - 4`` words come from a
     distributed top-k, and only that bounded vocabulary is broadcast back to the tokens."""
     tokens = docs.select(id_col, F.posexplode(tokens_col).alias("pos", "word"))
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    # Ranks start at 1, so ids run from 4; those below num_words keep their word.
-    top = max(num_words - RANK_OFFSET - 1, 0)
-    vocab = (counts.orderBy(F.col("n").desc(), F.col("word")).limit(top)
-             .withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word")))))
-    ids = tokens.join(F.broadcast(vocab.select("word", "rank")), "word", "left").select(
-        id_col, "pos", F.coalesce(F.col("rank") + RANK_OFFSET, F.lit(OOV_ID)).cast("int").alias("wid"))
+    vocab = top_words(docs, tokens_col, num_words)
+    ids = tokens.join(F.broadcast(vocab.select("word", "id")), "word", "left").select(
+        id_col, "pos", F.coalesce("id", F.lit(OOV_ID)).alias("wid"))
     seqs = ids.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("pos", "wid"))).alias("s"))
     encoded = seqs.select(id_col, F.concat(F.array(F.lit(START_ID)),
                                            F.transform("s", lambda x: x["wid"])).alias("word_ids"))
@@ -65,6 +72,31 @@ def topic_label_counts(spark: SparkSession, root: str) -> DataFrame:
                          (F.max("label").over(everything) + 1).cast("int").alias("width"))
 
 
+def topic_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Label of each document as a vector with a 1 at its position, as wide as the largest label."""
+    d = read_table(spark, root, "topic_docs").select("doc_id", "label")
+    width = (d.agg(F.max("label")).first()[0] or 0) + 1
+    one_hot = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda k: (k == F.col("label")).cast("int"))
+    return d.withColumn("one_hot", one_hot)
+
+
+def document_word_ids(spark: SparkSession, root: str, num_words: int = NUM_WORDS, out: str | None = None) -> DataFrame:
+    """Raw document text as frequency-ranked word ids.  Words are runs of letters, combining marks
+    and decimal digits, lower-cased.  The vocabulary (word, n, id) is written under ``out``."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", words.alias("tokens"))
+    vocabulary = publish(top_words(docs, "tokens", num_words), f"{out or work_dir(spark, 'word-ids')}/vocabulary")
+    ids = {r["word"]: r["id"] for r in vocabulary.collect()}  # fewer than num_words rows
+    known = spark.sparkContext.broadcast(ids)
+
+    @F.pandas_udf("array<int>")
+    def encoded(tokens: pd.Series) -> pd.Series:
+        return tokens.map(lambda ws: [START_ID, *(known.value.get(w, OOV_ID) for w in ws)])
+
+    coded = docs.select("doc_id", encoded("tokens").alias("word_ids"))
+    return coded.withColumn("n_oov", F.size(F.filter("word_ids", lambda w: w == OOV_ID)))
+
+
 def topic_split(spark: SparkSession, root: str) -> DataFrame:
     d = read_table(spark, root, "topic_docs").select("doc_id", "label")
     drawn = exact_hash_draw(d, TEST_FRACTION, ["doc_id"], SPLIT_SEED, out_col="in_test")
@@ -120,3 +152,8 @@ TOPIC_LABEL_COUNTS_SQL = """
 SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share, CAST(max(label) OVER () + 1 AS INTEGER) AS width
 FROM topic_docs GROUP BY label
 """
+
+TOPIC_ONE_HOT_SQL = """
+SELECT doc_id, label, list_transform(range(0, (SELECT max(label) + 1 FROM topic_docs)), lambda k: CAST(k = label AS INTEGER)) AS one_hot
+FROM topic_docs
+"""

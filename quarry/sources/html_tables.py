@@ -124,7 +124,11 @@ def html_statement_cells(pages: DataFrame, id_col: str = "page_id", html_col: st
 
     A column whose period header is blank is skipped; a page without rows gives none."""
     rows = html_table_rows(pages, id_col, html_col, first_row_header=True)
-    cols = F.arrays_zip(F.slice("header", 2, 1 << 20).alias("period"), F.slice("cells", 2, 1 << 20).alias("amount_text"))
+
+    def rest(column: str):
+        return F.slice(F.col(column), F.lit(2), F.greatest(F.size(column), F.lit(0)))
+
+    cols = F.arrays_zip(rest("header").alias("period"), rest("cells").alias("amount_text"))
     cells = rows.select("page_id", F.col("row_pos").alias("item_pos"), F.get("cells", 0).alias("item"),
                         F.inline(cols))
     return cells.filter(F.col("period").isNotNull() & (F.trim(F.col("period")) != ""))

@@ -24,9 +24,9 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     """Write ``df`` as a Parquet table at ``path`` and return the table as stored.
 
     Later steps then read the written files instead of recomputing the plan, and the
-    returned frame keeps the columns (and order) of ``df``."""
+    returned frame keeps the columns (and order) of ``df``, also when no row was written."""
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path).select(*[f"`{c}`" for c in df.columns])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def write_report(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
