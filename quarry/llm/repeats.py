@@ -78,7 +78,9 @@ def counted_places(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pd.DataF
     starts = np.flatnonzero(first)
     copies = np.zeros(len(key), dtype=np.int32)
     copies[starts] = np.diff(np.append(starts, len(key)))
-    return pd.DataFrame({"key": np.where(first, key, _spread(doc, at)), "doc": doc, "at": at, "copies": copies})
+    back = np.lexsort((at, doc))  # neighbours of one document compress well in the shuffle
+    key = np.where(first, key, _spread(doc, at))
+    return pd.DataFrame({"key": key[back], "doc": doc[back], "at": at[back], "copies": copies[back]})
 
 
 def known_places(doc: np.ndarray, at: np.ndarray) -> pd.DataFrame:
