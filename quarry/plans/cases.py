@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.forecast import grouped_forecast, linear_trend, smooth_series
+from quarry.operators.forecast import (
+    exponential_smoothing, linear_trend, nearest_dates, smooth_series, support_vector_line)
 from quarry.operators.joins import join_null_safe
 from quarry.session import materialize, work_dir
 from quarry.sources import publish, read_wide_days, write_report
@@ -182,26 +184,15 @@ def linear_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     long, _ = _country_long(spark, root)
-    pred = grouped_forecast(long, "knn", ks=(5, 7, 9), n_boot=25, seed=1)
-    return _with_actual(pred, long).select(F.col("series").alias("country"), "date", "k", "actual",
-                                           F.col("y_hat").alias("predicted"))
+    long = materialize(long)
+    return _with_actual(nearest_dates(long), long).select(
+        F.col("series").alias("country"), "date", "k", "actual", F.col("y_hat").alias("predicted"))
 
 
 def svr_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     long, _ = _country_long(spark, root)
-    pred = grouped_forecast(long, "svr", c=1.0, eps=0.1)
-    return _with_actual(pred, long).select(F.col("series").alias("country"), "date", "actual",
-                                           F.col("y_hat").alias("predicted"))
-
-
-def forest_trend_forecast(spark: SparkSession, root: str, trees: int = 500) -> DataFrame:
-    """Random-forest regression of cumulative cases on the date, one forest of ``trees``
-    bootstrap trees per country, fitted in the grouped job that spreads countries over
-    tasks.  A forest cannot extrapolate: test dates get the mean of the last leaves."""
-    long, _ = _country_long(spark, root)
-    pred = grouped_forecast(long, "forest", trees=trees, node_size=5, seed=7)
-    return _with_actual(pred, long).select(F.col("series").alias("country"), "date", "actual",
-                                           F.col("y_hat").alias("predicted"))
+    return _with_actual(support_vector_line(long), long).select(
+        F.col("series").alias("country"), "date", "actual", F.col("y_hat").alias("predicted"))
 
 
 def _global_long(spark: SparkSession, root: str, all_train: bool = False) -> DataFrame:
@@ -211,38 +202,19 @@ def _global_long(spark: SparkSession, root: str, all_train: bool = False) -> Dat
                         F.col("total_cases").cast("double").alias("y"), is_train.alias("is_train"))
 
 
-def _global_forecast(spark: SparkSession, root: str, method: str) -> DataFrame:
-    long = materialize(_global_long(spark, root))
-    pred = grouped_forecast(long, method)
-    return _with_actual(pred, long).select("date", "model", "actual", F.col("y_hat").alias("predicted"),
-                                           "lo80", "hi80", "lo95", "hi95")
-
-
 def ets_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Exponential smoothing of the global series over the back-test horizon (AICc choice)."""
-    return _global_forecast(spark, root, "ets")
-
-
-def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Automatic ARIMA of the global series over the back-test horizon."""
-    return _global_forecast(spark, root, "arima")
-
-
-def bats_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Box-Cox / damped trend / ARMA-error smoothing of the global series (AIC choice)."""
-    return _global_forecast(spark, root, "bats")
+    long = materialize(_global_long(spark, root))
+    return _with_actual(exponential_smoothing(long), long).select(
+        "date", "model", "actual", F.col("y_hat").alias("predicted"), "lo80", "hi80", "lo95", "hi95")
 
 
 def _global_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every model's back-test predictions of the global series, long, beside actuals."""
     long = materialize(_global_long(spark, root))
-    parts = [linear_trend(long).withColumn("model", F.lit("linear"))
-             .select("series", "date", "model", "y_hat")]
-    for method in ("knn", "svr", "ets", "arima", "bats"):
-        parts.append(grouped_forecast(long, method).select("series", "date", F.lit(method).alias("model"), "y_hat"))
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    models = {"linear": linear_trend, "knn": nearest_dates, "svr": support_vector_line, "ets": exponential_smoothing}
+    preds = reduce(DataFrame.unionByName, (
+        fit(long).select("series", "date", F.lit(name).alias("model"), "y_hat") for name, fit in models.items()))
     return _with_actual(preds, long)
 
 
@@ -264,8 +236,7 @@ MIN_ETS_OBS = 100
 
 def country_forecast(spark: SparkSession, root: str, min_obs: int = MIN_ETS_OBS) -> DataFrame:
     """Per-country forecast routed by the number of positive training days: none -> 0,
-    fewer than ``min_obs`` -> their maximum, otherwise exponential smoothing.  Only the
-    long series go to Python; the constant routes are native aggregates."""
+    fewer than ``min_obs`` -> their maximum, otherwise exponential smoothing."""
     long, _ = _country_long(spark, root)
     long = materialize(long)
     pos = long.filter(F.col("is_train") & (F.col("y") > 0))
@@ -282,7 +253,7 @@ def country_forecast(spark: SparkSession, root: str, min_obs: int = MIN_ETS_OBS)
     ets_series = stats.filter(F.col("route") == "ets").select("series")
     ets_input = (pos.join(ets_series, "series", "left_semi")
                  .unionByName(long.filter(~F.col("is_train")).join(ets_series, "series", "left_semi")))
-    smoothed = grouped_forecast(ets_input, "ets").select("series", "date", F.lit("ets").alias("route"), "y_hat")
+    smoothed = exponential_smoothing(ets_input).select("series", "date", F.lit("ets").alias("route"), "y_hat")
     return simple.unionByName(smoothed).select(F.col("series").alias("country"), "date", "route", "y_hat")
 
 
@@ -321,20 +292,17 @@ def forecast_intervals(spark: SparkSession, root: str, horizons: tuple[int, ...]
     10 and 60 days with 80% and 95% bands."""
     g = materialize(global_daily_totals(spark, root))
     last = g.agg(F.max("date")).first()[0]
-    parts = []
-    for h in horizons:
-        future = spark.range(1, h + 1).select(
-            F.lit("global").alias("series"), F.date_add(F.lit(last), F.col("id").cast("int")).alias("date"),
-            F.lit(None).cast("double").alias("y"), F.lit(False).alias("is_train"))
-        hist = g.select(F.lit("global").alias("series"), "date", F.col("total_cases").cast("double").alias("y"),
-                        F.lit(True).alias("is_train"))
-        fc = grouped_forecast(hist.unionByName(future), "ets")
-        parts.append(fc.select(F.lit(h).alias("horizon"), "date", "model", F.col("y_hat").alias("point"),
-                               "lo80", "hi80", "lo95", "hi95"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    hist = g.select(F.lit("global").alias("series"), "date", F.col("total_cases").cast("double").alias("y"),
+                    F.lit(True).alias("is_train"))
+    future = spark.range(1, max(horizons) + 1).select(
+        F.lit("global").alias("series"), F.date_add(F.lit(last), F.col("id").cast("int")).alias("date"),
+        F.lit(None).cast("double").alias("y"), F.lit(False).alias("is_train"))
+    # One fit serves all horizons: a shorter one is the beginning of the longest.
+    fc = exponential_smoothing(hist.unionByName(future))
+    horizon = F.explode(F.array(*[F.lit(h) for h in horizons]))
+    return (fc.select(horizon.alias("horizon"), "date", "model", F.col("y_hat").alias("point"),
+                      "lo80", "hi80", "lo95", "hi95")
+            .where(F.col("date") <= F.date_add(F.lit(last), F.col("horizon"))))
 
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Forecasters recover planted structure; grouped jobs route and cover every series."""
+"""Forecasts against plain restatements of each method, and the jobs built on them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from quarry.operators import forecast_kernels as K
-from quarry.operators.forecast import grouped_forecast, linear_trend, smooth_series
+from conftest import data_dir
+from quarry.operators.forecast import (
+    exponential_smoothing, linear_trend, nearest_dates, smooth_series, support_vector_line)
+from quarry.plans import cases
+
+START = dt.date(2020, 1, 1)
 
 
 def planted(n=200, slope=40.0, noise=5.0, seed=1):
@@ -17,133 +20,106 @@ def planted(n=200, slope=40.0, noise=5.0, seed=1):
     return 1000 + slope * np.arange(n) + rng.normal(0, noise, n)
 
 
-@pytest.mark.parametrize("kernel", [K.ets_forecast, K.arima_forecast, K.bats_forecast])
-def test_time_series_kernels_follow_a_planted_trend(kernel):
-    y = planted()
-    name, point, lo80, hi80, lo95, hi95 = kernel(y[:170], 30)
-    assert np.all(np.isfinite(point))
-    assert np.max(np.abs(point - y[170:])) < 0.05 * y[-1]
-    assert np.all(lo95 <= lo80 + 1e-9) and np.all(hi80 <= hi95 + 1e-9) and np.all(lo80 <= point) and np.all(point <= hi80)
+def _long(spark, series):
+    rows = [(name, START + dt.timedelta(days=i), None if v is None else float(v), i < n_train)
+            for name, values, n_train in series for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "series string, date date, y double, is_train boolean")
 
 
-def test_arima_differencing_and_ar_recovery():
-    rng = np.random.default_rng(3)
-    e = rng.normal(0, 1, 600)
-    x = np.zeros(600)
-    for t in range(1, 600):
-        x[t] = 0.7 * x[t - 1] + e[t]
-    assert K.choose_d(x) == 0
-    assert K.choose_d(np.cumsum(x) + 50) >= 1
-    name, *_ = K.arima_forecast(x + 10, 5)
-    assert name.startswith("ARIMA(") and ",0," in name
+def _by_series(df, column="y_hat"):
+    out = {}
+    for r in df.orderBy("series", "date").collect():
+        out.setdefault(r.series, []).append(r[column])
+    return out
 
 
-def test_constant_series_give_the_constant():
-    for kernel in (K.ets_forecast, K.arima_forecast, K.bats_forecast):
-        assert np.all(kernel(np.full(50, 7.0), 5)[1] == 7.0)
-    assert np.all(K.svr_linear(np.arange(20.0), np.full(20, 7.0), np.array([25.0, 30.0])) == 7.0)
+def test_smoothing_follows_a_trend_and_covers_short_and_empty_series(spark):
+    y = planted()
+    long = _long(spark, [("trend", y, 170), ("constant", [7.0] * 20, 15), ("one", [5.0, None, None], 1),
+                         ("empty", [None] * 4 + [1.0], 4), ("zeros", [0.0] * 12, 9)])
+    rows = exponential_smoothing(long).orderBy("series", "date").collect()
+    trend = [r for r in rows if r.series == "trend"]
+    assert np.abs(np.array([r.y_hat for r in trend]) - y[170:]).max() < 0.05 * y[-1]
+    assert all(r.lo95 <= r.lo80 <= r.y_hat <= r.hi80 <= r.hi95 for r in trend)
+    widths = [r.hi95 - r.lo95 for r in trend]
+    assert widths == sorted(widths)
+    rest = _by_series(exponential_smoothing(long))
+    assert rest["constant"] == pytest.approx([7.0] * 5) and rest["one"] == [5.0, 5.0]
+    assert rest["empty"] == [None] and rest["zeros"] == [0.0] * 3
+
+
+def test_nearest_dates_are_the_last_ones_beyond_the_data(spark):
+    y = planted(60)
+    rows = nearest_dates(_long(spark, [("a", y, 50), ("short", [1.0, 3.0, 9.0], 2), ("empty", [None, 1.0], 1)])).collect()
+    for r in (r for r in rows if r.series == "a"):
+        assert r.k in (5, 7, 9) and r.y_hat == pytest.approx(y[50 - r.k:50].mean())
+    assert {r.series: r.y_hat for r in rows if r.series != "a"} == {"short": 2.0, "empty": None}
 
 
-def test_svr_reaches_the_objective_minimum():
-    rng = np.random.default_rng(5)
+def test_support_vector_line_reaches_the_minimum(spark):
+    y = planted(100, slope=3.0, noise=20.0)
+    got = _by_series(support_vector_line(_long(spark, [("a", list(y) + [0.0, 0.0], 100), ("flat", [7.0] * 9, 6)])))
+    assert got["flat"] == [7.0] * 3
     x = np.arange(100.0)
-    y = 3 * x + 10 + rng.normal(0, 20, 100)
-    pred = K.svr_linear(x, y, np.array([0.0, 120.0]))
     xs, ys = (x - x.mean()) / x.std(ddof=1), (y - y.mean()) / y.std(ddof=1)
 
     def objective(w, b):
         return 0.5 * w * w + np.maximum(0.0, np.abs(ys - w * xs - b) - 0.1).sum()
 
-    ws = np.linspace(0.0, 1.5, 601)
-    bs = np.linspace(-0.5, 0.5, 401)
-    grid = min(objective(w, b) for w in ws for b in bs)
-    w_hat = (pred[1] - pred[0]) / y.std(ddof=1) * x.std(ddof=1) / 120.0
-    b_hat = (pred[0] - y.mean()) / y.std(ddof=1) + w_hat * x.mean() / x.std(ddof=1)
-    assert objective(w_hat, b_hat) <= grid + 1e-6
-
-
-def test_knn_is_flat_beyond_the_data():
-    x = np.arange(50.0)
-    y = x * 2
-    k, pred = K.knn_tuned(x, y, np.array([60.0, 70.0]), seed=1)
-    assert k in (5, 7, 9)
-    assert pred[0] == pred[1] == pytest.approx(np.mean(y[-k:]))
-
-
-def test_loess_reproduces_a_quadratic():
-    x = np.arange(60.0)
-    y = 0.5 * x ** 2 - 3 * x + 4
-    assert K.loess_quadratic(x, y) == pytest.approx(y, rel=1e-6, abs=1e-6)
-
-
-def _long(spark, series):
-    rows = []
-    base = dt.date(2020, 1, 1)
-    for name, values, n_train in series:
-        for i, v in enumerate(values):
-            rows.append((name, base + dt.timedelta(days=i), None if v is None else float(v), i < n_train))
-    return spark.createDataFrame(rows, "series string, date date, y double, is_train boolean")
-
-
-def test_grouped_forecast_covers_every_series_and_date(spark):
-    y = planted(60)
-    long = _long(spark, [("a", list(y), 50), ("b", list(y * 2), 50), ("empty", [None] * 10 + [1.0] * 5, 10)])
-    out = grouped_forecast(long, "ets").collect()
-    got = {(r.series, r.date) for r in out}
-    assert len(got) == 10 + 10 + 5
-    a = {r.date: r.y_hat for r in out if r.series == "a"}
-    assert max(abs(a[d] - v) for d, v in zip(sorted(a), y[50:])) < 0.05 * y[-1]
+    grid = min(objective(w, b) for w in np.linspace(0.0, 1.5, 301) for b in np.linspace(-0.5, 0.5, 201))
+    w = (got["a"][1] - got["a"][0]) / y.std(ddof=1) * x.std(ddof=1)
+    b = (got["a"][0] - y.mean()) / y.std(ddof=1) - w * (100 - x.mean()) / x.std(ddof=1)
+    assert objective(w, b) <= grid + 1e-6
 
 
 def test_linear_trend_matches_numpy(spark):
     y = planted(40)
-    long = _long(spark, [("a", list(y), 30), ("one", [5.0] * 3, 1)])
-    got = {(r.series, r.date): r.y_hat for r in linear_trend(long).collect()}
-    b, a = np.polyfit(np.arange(30), y[:30], 1)
-    first_test = dt.date(2020, 1, 1) + dt.timedelta(days=30)
-    assert got[("a", first_test)] == pytest.approx(a + b * 30, rel=1e-9)
-    assert all(v is None for (s, _), v in got.items() if s == "one")
-
-
-def test_smooth_series_runs_per_series(spark):
-    long = _long(spark, [("a", list(planted(30)), 30), ("b", list(planted(20, seed=2)), 20)])
-    out = smooth_series(long).groupBy("series").agg(F.count("*").alias("n")).collect()
-    assert {r.series: r.n for r in out} == {"a": 30, "b": 20}
-
-
-def _full_tree(xs, ys, q, node_size=5):
-    """Grow the whole tree down to ``q`` the plain recursive way (the brute-force check)."""
-    if len(xs) <= node_size:
-        return ys.mean()
-    best, k_best = ys.sum() ** 2 / len(ys) + 1e-12, None
-    for k in range(1, len(xs)):
-        if xs[k] > xs[k - 1]:
-            g = ys[:k].sum() ** 2 / k + ys[k:].sum() ** 2 / (len(xs) - k)
-            if g > best + 1e-9:
-                best, k_best = g, k
-    if k_best is None:
-        return ys.mean()
-    cut = (xs[k_best - 1] + xs[k_best]) / 2
-    return _full_tree(xs[:k_best], ys[:k_best], q) if q <= cut else _full_tree(xs[k_best:], ys[k_best:], q)
-
-
-def test_forest_equals_fully_grown_bagged_trees():
-    rng = np.random.default_rng(5)
-    x = np.round(rng.uniform(0, 100, 80))  # repeated x values as well
-    y = np.sin(x / 10) + rng.normal(0, 0.1, 80)
-    q = np.array([-5.0, 3.3, 50.0, 99.9, 120.0])
-    got = K.forest_regression(x, y, q, trees=7, seed=11)
-    draw = np.random.default_rng(11)
-    want = np.zeros(len(q))
-    for _ in range(7):
-        idx = draw.integers(0, 80, 80)
-        o = np.argsort(x[idx], kind="stable")
-        want += [_full_tree(x[idx][o], y[idx][o], v) for v in q]
-    np.testing.assert_allclose(got, want / 7, rtol=1e-9)
-
-
-def test_forest_is_flat_beyond_the_data():
-    x = np.arange(200.0)
-    y = x ** 1.5
-    p = K.forest_regression(x, y, np.array([250.0, 400.0]), trees=50, seed=1)
-    assert p[0] == p[1] and y[-20] < p[0] <= y[-1]
+    got = _by_series(linear_trend(_long(spark, [("a", y, 30), ("one", [5.0] * 3, 1)])))
+    assert got["a"] == pytest.approx(np.polyval(np.polyfit(np.arange(30), y[:30], 1), np.arange(30, 40)), rel=1e-9)
+    assert got["one"] == [None, None]
+
+
+def test_local_smoothing_equals_weighted_least_squares(spark):
+    y = planted(40, noise=50.0)
+    got = _by_series(smooth_series(_long(spark, [("a", y, 40), ("two", [1.0, 4.0], 2)])), "smoothed")
+    x = np.arange(40.0)
+    for at in range(40):
+        distance = np.abs(x - at)
+        reach = np.sort(distance)[29]
+        weight = np.where(distance < reach, (1 - (distance / reach) ** 3) ** 3, 0.0)
+        assert got["a"][at] == pytest.approx(np.polyval(np.polyfit(x - at, y, 2, w=np.sqrt(weight)), 0), rel=1e-6)
+    assert got["two"] == [1.0, 4.0]
+
+
+def test_global_jobs_agree_with_each_other(spark):
+    root = data_dir("sf0.01")
+    split = cases.backtest_split(spark, root).toPandas()
+    test_dates = set(split.loc[split["split"] == "test", "date"])
+    board = cases.model_backtest_leaderboard(spark, root).toPandas()
+    assert set(board["model"]) == {"linear", "knn", "svr", "ets"}
+    for _, g in board.groupby("model"):
+        assert set(g["date"]) == test_dates
+        assert g["rmse"].iloc[0] == pytest.approx(np.sqrt(((g["actual"] - g["predicted"]) ** 2).mean()))
+    assert board.sort_values("rank")["rmse"].is_monotonic_increasing
+    ets = board[board["model"] == "ets"].set_index("date")["predicted"]
+    timeline = cases.actual_vs_predicted(spark, root).toPandas()
+    predicted = timeline[timeline["kind"] == "predicted"].set_index("date")["cases"]
+    assert predicted[ets.index].tolist() == pytest.approx(ets.tolist())
+    both = cases.bottom_up_comparison(spark, root).toPandas().set_index("date")
+    assert both["global_ets"][ets.index].tolist() == pytest.approx(ets.tolist())
+    bottom = cases.country_forecast(spark, root).toPandas().groupby("date")["y_hat"].sum()
+    assert both["bottom_up"][bottom.index].tolist() == pytest.approx(bottom.tolist())
+
+
+def test_interval_forecast_has_one_row_per_day_ahead(spark):
+    got = cases.forecast_intervals(spark, data_dir("sf0.01")).toPandas()
+    assert got.groupby("horizon").size().to_dict() == {10: 10, 60: 60}
+    assert ((got["lo95"] <= got["lo80"]) & (got["hi80"] <= got["hi95"])).all()
+
+
+def test_country_trend_jobs_have_one_row_per_country_and_test_date(spark):
+    root = data_dir("sf0.01")
+    keys = {(r.country, r.date) for r in cases.linear_trend_forecast(spark, root).collect()}
+    for job in (cases.knn_trend_forecast, cases.svr_trend_forecast):
+        rows = job(spark, root).collect()
+        assert len(rows) == len(keys) and {(r.country, r.date) for r in rows} == keys
