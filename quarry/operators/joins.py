@@ -7,17 +7,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor.  Above it the join falls
+# Largest dimension (in bytes) that is shipped to every executor.  Above it the join falls
 # back to a shuffle join, where adaptive execution still splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
+def table_bytes(df: DataFrame) -> int:
+    """Size of a table in memory, by estimate: 16 bytes a value, plus the length of texts and
+    nested values."""
+    wide = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c, kind in df.dtypes
+            if kind in ("string", "binary") or "<" in kind]
+    return df.agg(F.sum(reduce(lambda a, b: a + b, wide, F.lit(16 * len(df.columns))))).first()[0] or 0
 
-    Meant for dimension tables (films, effect tables, sites): the count is one cheap job,
-    answered from Parquet metadata when there is no filter."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it at ``max_bytes`` or less.
+
+    Meant for dimension tables (films, sites): the measurement is one cheap job."""
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

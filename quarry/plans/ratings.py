@@ -41,14 +41,17 @@ def checked_ratings(spark: SparkSession, root: str) -> DataFrame:
     return joined.withColumn("reason", reason).drop("__known")
 
 
+def _invalid(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull()).select("user_id", "film_id", "rating", "rated_at", "reason")
+
+
 def ratings_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Distinct invalid rating rows with the reason each was set aside."""
-    return (checked_ratings(spark, root).filter(F.col("reason").isNotNull())
-            .select("user_id", "film_id", "rating", "rated_at", "reason"))
+    return _invalid(checked_ratings(spark, root))
 
 
-def _clean_with_seconds(spark: SparkSession, root: str) -> DataFrame:
-    c = checked_ratings(spark, root).filter(F.col("reason").isNull())
+def _valid_with_seconds(checked: DataFrame) -> DataFrame:
+    c = checked.filter(F.col("reason").isNull())
     return c.select("user_id", "film_id", "rating",
                     F.timestamp_seconds("rated_at").alias("rated_at"),
                     "title", "genres", nearest_sunday(F.col("rated_at")).alias("week"),
@@ -58,7 +61,7 @@ def _clean_with_seconds(spark: SparkSession, root: str) -> DataFrame:
 def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Valid, de-duplicated ratings enriched with film title, genres and rating week (the
     plan, not written; the profiles and models build on it)."""
-    return _clean_with_seconds(spark, root).drop("rated_at_s")
+    return _valid_with_seconds(checked_ratings(spark, root)).drop("rated_at_s")
 
 
 CLEAN_COLUMNS = ["user_id", "film_id", "rating", "rated_at", "title", "genres", "week"]
@@ -67,11 +70,13 @@ CLEAN_COLUMNS = ["user_id", "film_id", "rating", "rated_at", "title", "genres",
 def ratings_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The cleaning job: write the clean fact table (partitioned by rating year) and the
     quarantine table under ``out`` (default: a fresh folder under the session's checkpoint
-    folder), and return the clean table as written."""
+    folder), and return the clean table as written.  Rows are checked once for both tables,
+    and gathered by year so that each year gets few files."""
     out = out or work_dir(spark, "ratings_clean")
-    write_table(ratings_quarantine(spark, root), f"{out}/quarantine")
-    clean = clean_ratings(spark, root).withColumn("year", F.year("week"))
-    return publish(clean, f"{out}/clean", partition_by=["year"]).select(*CLEAN_COLUMNS)
+    checked = materialize(checked_ratings(spark, root))
+    write_table(_invalid(checked), f"{out}/quarantine")
+    clean = _valid_with_seconds(checked).drop("rated_at_s").withColumn("year", F.year("week"))
+    return publish(clean.hint("rebalance", F.col("year")), f"{out}/clean", partition_by=["year"]).select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- profiles
@@ -102,6 +107,7 @@ def _with_ties_rank(counts: DataFrame, value: str, k: int) -> DataFrame:
 
     The k-th largest value is found with a top-k (no global sort of all groups), then every
     row at or above it is kept, so boundary ties all survive."""
+    counts = materialize(counts)
     kth = counts.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).first()[0]
     if kth is None:
         return counts.withColumn("rank", F.lit(None).cast("int")).limit(0)
@@ -127,7 +133,7 @@ def most_active_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame
 
 def user_activity_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over [min, max] of ratings per user; the last bin includes max."""
-    per_user = clean_ratings(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
+    per_user = materialize(clean_ratings(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("c")))
     lo, hi = (int(x or 0) for x in per_user.agg(F.min("c"), F.max("c")).first())
     w = (hi - lo) / bins
     # In whole numbers, so that a count on a bin's lower bound never falls below it.
@@ -249,7 +255,7 @@ def _holdout(df: DataFrame, seed: int, fraction: float = 0.1) -> DataFrame:
 
 
 def _split_facts(spark: SparkSession, root: str) -> DataFrame:
-    clean = materialize(_clean_with_seconds(spark, root))
+    clean = materialize(_valid_with_seconds(checked_ratings(spark, root)).drop("title"))
     return materialize(_holdout(clean, SPLIT_SEED))
 
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.functions import haversine_m
-from quarry.operators.joins import join_null_safe
+from quarry.operators.joins import join_null_safe, sized_broadcast, table_bytes
 from quarry.plans.venues import radius_join
 
 
@@ -60,6 +60,12 @@ def test_radius_join_cap_breaks_distance_ties_by_id(spark):
     assert got == [(1, "near")] + [(k + 2, f"t{k:02d}") for k in range(9)]
 
 
+def test_only_tables_of_few_bytes_are_broadcast(spark):
+    wide = spark.createDataFrame([("x" * 1000, 1), (None, None)], "text string, v int")
+    assert table_bytes(wide) == 1000 + 4 * 16 and table_bytes(wide.limit(0)) == 0
+    assert sized_broadcast(wide, max_bytes=1000) is wide and sized_broadcast(wide) is not wide
+
+
 def test_null_safe_join_matches_null_keys(spark):
     a = spark.createDataFrame([(None, "x", 1), ("p", "x", 2)], "province string, country string, v int")
     b = spark.createDataFrame([(None, "x", 10), ("q", "x", 20)], "province string, country string, w int")
