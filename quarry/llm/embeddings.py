@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.proximity_graph import BEAM, build_graph, within_range
+from quarry.llm.proximity_graph import BEAM, QUERIES, build_graph, comes_near
 from quarry.llm.storage import stored
 
 SHARD_ROWS = 500
 MAX_CENTRES = 16_384
 AUDITED = 256
 MARGIN = 1e-4  # searched in single precision, verified in double
+ROUNDING = 1e-9
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -32,8 +33,24 @@ def _usable() -> Column:
                       & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
-def _sharded(distinct: DataFrame, overlap: int) -> DataFrame:
-    """Each vector in the shards of its ``overlap`` nearest centres; ``home`` marks the nearest.
+def _cells(vectors: np.ndarray, centres: np.ndarray, overlap: int, reach: float) -> tuple[list, list]:
+    """For each vector its ``overlap`` nearest centres, and those whose cells it must be searched in.
+
+    A vector at most ``reach`` away from one in another cell is at most as far from the plane
+    between the two centres, so no other cell can hold one.  Of two cells, one asks the other.
+    """
+    likeness = vectors @ centres.T
+    nearest = np.argsort(-likeness, axis=1)[:, :overlap]
+    home, cell = nearest[:, :1], np.arange(len(centres))
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home[:, 0]] @ centres.T, 0))
+    near = np.take_along_axis(likeness, home, axis=1) - likeness <= reach * apart + ROUNDING
+    asking = ((home + cell) % 2 == 0) == (home < cell)
+    return list(nearest), [np.flatnonzero(row) for row in near & asking | (home == cell)]
+
+
+def _sharded(distinct: DataFrame, overlap: int, least: float) -> DataFrame:
+    """Each vector in the shards of its ``overlap`` nearest centres, as ``member`` of their graphs,
+    and in all that it ``asks`` for links; ``home`` marks the nearest.
 
     Centres are vectors drawn by hash, one in SHARD_ROWS, so dense regions get as many more.  At
     most about MAX_CENTRES are broadcast; beyond that shards grow.
@@ -41,18 +58,23 @@ def _sharded(distinct: DataFrame, overlap: int) -> DataFrame:
     every = max(SHARD_ROWS, distinct.count() // MAX_CENTRES)
     drawn = distinct.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).select("label", "size", "node", "embedding").toPandas()
     centres = {key: _unit(group.sort_values("node")["embedding"]) for key, group in drawn.groupby(["label", "size"])}
+    reach = max(2 - 2 * least, 0) ** 0.5
 
-    @F.pandas_udf("array<int>")
-    def nearest(labels: pd.Series, sizes: pd.Series, vectors: pd.Series) -> pd.Series:
-        shards = pd.Series([[0]] * len(labels), index=labels.index)
-        for key, rows in labels.groupby([labels, sizes]).groups.items():
-            if key in centres:
-                likeness = _unit(vectors[rows]) @ centres[key].T
-                shards[rows] = pd.Series(list(np.argsort(-likeness, axis=1)[:, :overlap]), index=rows)
-        return shards
+    @F.pandas_udf("member array<int>, asks array<int>")
+    def placed(labels: pd.Series, sizes: pd.Series, vectors: pd.Series) -> pd.DataFrame:
+        member, asks = [[0]] * len(labels), [[0]] * len(labels)
+        for key, rows in labels.reset_index(drop=True).groupby([labels.to_numpy(), sizes.to_numpy()]).indices.items():
+            for k in range(0, len(rows) if key in centres else 0, QUERIES):
+                part = rows[k:k + QUERIES]
+                for row, nearest, asked in zip(part, *_cells(_unit(vectors.iloc[part]), centres[key], overlap, reach)):
+                    member[row], asks[row] = nearest, asked
+        return pd.DataFrame({"member": member, "asks": asks})
 
-    return distinct.select("*", F.posexplode(nearest("label", "size", "embedding")).alias("rank", "shard")).select(
-        "label", "size", "shard", (F.col("rank") == 0).alias("home"), "node", "copies", "embedding")
+    at = distinct.withColumn("at", placed("label", "size", "embedding"))
+    return at.withColumn("shard", F.explode(F.array_union("at.member", "at.asks"))).select(
+        "label", "size", "shard", (F.col("at.member")[0] == F.col("shard")).alias("home"),
+        F.array_contains("at.member", F.col("shard")).alias("member"), F.array_contains("at.asks", F.col("shard")).alias("asks"),
+        "node", "copies", "embedding")
 
 
 def _neighbours(shard: pd.DataFrame) -> pd.DataFrame:
@@ -67,37 +89,41 @@ def _link_search(least: float, beam: int) -> Callable[[pd.DataFrame], pd.DataFra
 
 
 def _links(shard: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
-    """Per vector at home here: how many others it links with, copies included; and for every
-    linked vector the smallest one reached over links of this shard."""
+    """Links between the vectors at home here and those that ask: for every linked vector how many
+    it has, copies included, and the smallest one reached over links of this shard.
+
+    Members of the graph are in it themselves; others search it.  Whoever comes near any member is
+    compared with all vectors at home, so a group of any size and density is counted whole.
+    """
     shard = shard.sort_values("node")
-    nodes, home = shard["node"].to_numpy(), np.flatnonzero(shard["home"])
-    exact = _unit(shard["embedding"])
-    near = shard["near"]
-    graph = np.repeat(np.arange(len(nodes))[:, None], near.map(len).max(), axis=1)
-    for row, others in enumerate(near):
-        at = np.minimum(np.searchsorted(nodes, others), len(nodes) - 1)
-        at = at[nodes[at] == others]
-        graph[row, :len(at)] = at
-    single = exact.astype(np.float32)
-    query, node = within_range(single, graph, single[home], least - MARGIN, beam)
-    query = home[query]
-    true = query != node
-    for k in range(0, len(query), 65536):
-        part = slice(k, k + 65536)
-        true[part] &= np.einsum("kd,kd->k", exact[query[part]], exact[node[part]]) >= least
-    query, node = query[true], node[true]
-    links = np.bincount(query, weights=shard["copies"].to_numpy()[node], minlength=len(nodes)).astype(np.int64)
-    root = np.arange(len(nodes))
-    while len(query):
-        lower = root.copy()
-        np.minimum.at(lower, query, root[node])
-        np.minimum.at(lower, node, root[query])
-        lower = lower[lower]
-        if (lower == root).all():
-            break
-        root = lower
-    told = shard["home"].to_numpy() | (root != np.arange(len(nodes)))
-    return pd.DataFrame({"node": nodes, "root": nodes[root], "links": np.where(shard["home"], links, 0)})[told]
+    nodes, copies = shard["node"].to_numpy(), shard["copies"].to_numpy()
+    at_home, member, asks = (shard[name].to_numpy(dtype=bool) for name in ("home", "member", "asks"))
+    exact, home = _unit(shard["embedding"]), np.flatnonzero(at_home)
+    guests = np.flatnonzero(asks & ~member)
+    if len(guests):
+        inner, near = nodes[member], shard["near"][member]
+        graph = np.repeat(np.arange(len(inner))[:, None], near.map(len).max(), axis=1)
+        for row, others in enumerate(near):
+            at = np.minimum(np.searchsorted(inner, others), len(inner) - 1)
+            at = at[inner[at] == others]
+            graph[row, :len(at)] = at
+        single = exact.astype(np.float32)
+        asks[guests] = comes_near(single[member], graph, single[guests], least - MARGIN, beam)
+    links, root = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+    asking = np.flatnonzero(asks)
+    for k in range(0, len(asking), QUERIES):
+        part = asking[k:k + QUERIES]
+        linked = (exact[part] @ exact[home].T >= least) & (part[:, None] != home)
+        links[part] += linked @ copies[home]
+        links[home] += (copies[part] * ~at_home[part]) @ linked  # those at home ask for themselves
+        for query, row in zip(part, linked):
+            roots = root[np.append(home[row], query)]
+            if (roots != roots[0]).any():
+                joined = np.zeros(len(nodes), dtype=bool)
+                joined[roots] = True
+                root[joined[root]] = roots.min()
+    told = at_home | (links > 0)
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "links": links})[told]
 
 
 def _recall(distinct: DataFrame, found: DataFrame, least: float) -> float:
@@ -131,23 +157,27 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 4,
     searched once and count as links of each other; no list of pairs is made.
 
     Every link reported is verified in double precision.  Links can be missed: if the audit finds
-    less than ``least_recall`` of them, overlap and beam are doubled, up to twice.
+    less than ``least_recall`` of them, overlap and beam are doubled, up to twice; if that is not
+    enough, a RuntimeError is raised.
     """
     usable = vectors.select("vec_id", "label", "embedding").where(_usable())
     distinct = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                       .withColumn("size", F.size("embedding")), "distinct-vectors")
     beam = BEAM
     for _ in range(3):
-        members = stored(_sharded(distinct, overlap), "vector-shards")
-        lists = members.groupBy("label", "size", "shard").applyInPandas(_neighbours, "node bigint, near array<bigint>")
+        members = stored(_sharded(distinct, overlap, least), "vector-shards")
+        lists = members.where("member").groupBy("label", "size", "shard").applyInPandas(_neighbours, "node bigint, near array<bigint>")
         graph = stored(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "vector-graph")
-        linked = stored(members.join(graph, "node").groupBy("label", "size", "shard").applyInPandas(
+        near = F.when(F.col("member"), F.col("near")).alias("near")
+        linked = stored(members.join(graph, "node").select(*members.columns, near).groupBy("label", "size", "shard").applyInPandas(
             _link_search(least, beam), "node bigint, root bigint, links bigint"), "vector-links")
         counts = stored(linked.groupBy("node").agg(F.sum("links").alias("links")), "vector-link-counts")
         recall = _recall(distinct, counts, least)
         if recall >= least_recall:
             break
         overlap, beam = 2 * overlap, 2 * beam
+    else:
+        raise RuntimeError(f"only {recall:.3f} of the links were found, {least_recall} are asked for")
     components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = stored(distinct.join(counts, "node").join(components, "node", "left").select(
         F.col("label").alias("_label"), F.col("embedding").alias("_embedding"), (F.col("copies") - 1 + F.col("links")).alias("links"),

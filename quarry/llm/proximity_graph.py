@@ -1,5 +1,5 @@
 """A flat proximity graph over the unit vectors of one shard: robust-pruned neighbour lists
-(Subramanya et al., 2019), and greedy search that widens to everything within range."""
+(Subramanya et al., 2019), and greedy search in it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ DEGREE = 16
 BEAM = 32
 SLACK = 1.2  # a neighbour is left out if a kept one is this much nearer to it
 QUERIES = 256  # searched side by side
-EXPANDED = 16_384  # nodes within range whose neighbours are looked at together
 
 
 def medoid(vectors: np.ndarray) -> int:
@@ -43,8 +42,9 @@ def _greedy(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, start:
 
 def _pruned(vectors: np.ndarray, own: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
     """Robust pruning of each row of candidates; free places point to the node itself."""
-    distance = 1 - np.einsum("qcd,qd->qc", vectors[candidates], vectors[own])
-    between = 1 - np.einsum("qcd,qed->qce", vectors[candidates], vectors[candidates])
+    near = vectors[candidates]
+    distance = 1 - (near @ vectors[own][:, :, None])[:, :, 0]
+    between = 1 - near @ near.transpose(0, 2, 1)
     alive = candidates != own[:, None]
     rows, chosen = np.arange(len(own)), np.repeat(own[:, None], degree, axis=1)
     for k in range(degree):
@@ -77,46 +77,11 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM) ->
     return graph
 
 
-def within_range(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query number, node) with a similarity of at least ``least``: greedy search from the
-    medoid, then on from every node within range until no new one turns up.  The second part
-    follows links in both directions, as pruning leaves a dense ball with one-way links to its centre."""
-    start, pairs, count = medoid(vectors), [], len(vectors)
-    one_way = np.repeat(np.arange(count), graph.shape[1]), graph.ravel()
-    links = np.unique(np.concatenate((one_way[0] * count + one_way[1], one_way[1] * count + one_way[0])))
-    heads = np.searchsorted(links, np.arange(count + 1) * count)
-
-    def neighbours(query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = heads[node + 1] - heads[node]
-        at = np.arange(sizes.sum()) + np.repeat(heads[node] - np.cumsum(sizes) + sizes, sizes)
-        return np.repeat(query, sizes), links[at] % count
-
+def comes_near(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int = BEAM) -> np.ndarray:
+    """For each query, whether greedy search from the medoid finds a node with a similarity of at least ``least``."""
+    start, near = medoid(vectors), np.zeros(len(queries), dtype=bool)
     for at in range(0, len(queries), QUERIES):
         part = queries[at:at + QUERIES]
-        _, seen = _greedy(vectors, graph, part, start, beam)
-
-        def close(query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            near = np.zeros(len(query), dtype=bool)
-            for k in range(0, len(query), 65536):
-                some = slice(k, k + 65536)
-                near[some] = np.einsum("kd,kd->k", part[query[some]], vectors[node[some]]) >= least
-            return query[near], node[near]
-
-        query, node = close(*np.nonzero(seen))
-        waiting = [(query, node)]
-        while waiting:
-            query, node = waiting.pop()
-            if len(query) > EXPANDED:
-                waiting.append((query[EXPANDED:], node[EXPANDED:]))
-                query, node = query[:EXPANDED], node[:EXPANDED]
-            pairs.append((query + at, node))
-            again, near = neighbours(query, node)
-            code = np.unique((again * count + near)[~seen[again, near]])
-            query, node = code // count, code % count
-            seen[query, node] = True
-            query, node = close(query, node)
-            if len(query):
-                waiting.append((query, node))
-    if not pairs:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    return np.concatenate([q for q, _ in pairs]), np.concatenate([n for _, n in pairs])
+        nodes, _ = _greedy(vectors, graph, part, start, beam)
+        near[at:at + QUERIES] = np.einsum("qbd,qd->qb", vectors[nodes], part).max(axis=1) >= least
+    return near

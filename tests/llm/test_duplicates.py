@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quarry.llm import embeddings
 from quarry.llm.components import connected_components
 from quarry.llm.embeddings import embedding_groups
 from quarry.llm.repeated_bytes import without_repeated_bytes
@@ -113,6 +114,18 @@ def test_embedding_groups_match_brute_force(spark):
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
 
 
+def test_close_vectors_are_all_linked_beyond_the_size_of_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_ROWS", 20)
+    rng = np.random.default_rng(5)
+    close = rng.normal(size=16) + rng.normal(scale=0.02, size=(900, 16))
+    rows = [(k, [float(x) for x in v], 0) for k, v in enumerate(np.concatenate((close, rng.normal(size=(300, 16)))))]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    unit = np.array([r[1] for r in rows], dtype=np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()))
+    assert {r.component_id for r in found if r.vec_id < 900} == {0}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
