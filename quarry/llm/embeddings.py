@@ -16,7 +16,7 @@ from quarry.llm.storage import stored
 
 SHARD_ROWS = 500
 MAX_CENTRES = 16_384
-AUDITED = 256
+AUDITED = 256  # of each band
 MARGIN = 1e-4  # searched in single precision, verified in double
 ROUNDING = 1e-9
 
@@ -90,7 +90,8 @@ def _link_search(least: float, beam: int) -> Callable[[pd.DataFrame], pd.DataFra
 
 def _links(shard: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
     """Links between the vectors at home here and those that ask: for every linked vector how many
-    it has, copies included, and the smallest one reached over links of this shard.
+    it has, as distinct partners and with their copies, and the smallest one reached over links of
+    this shard.
 
     Members of the graph are in it themselves; others search it.  Whoever comes near any member is
     compared with all vectors at home, so a group of any size and density is counted whole.
@@ -109,13 +110,16 @@ def _links(shard: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
             graph[row, :len(at)] = at
         single = exact.astype(np.float32)
         asks[guests] = comes_near(single[member], graph, single[guests], least - MARGIN, beam)
-    links, root = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+    links, partners, root = np.zeros(len(nodes), dtype=np.int64), np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
     asking = np.flatnonzero(asks)
     for k in range(0, len(asking), QUERIES):
         part = asking[k:k + QUERIES]
         linked = (exact[part] @ exact[home].T >= least) & (part[:, None] != home)
         links[part] += linked @ copies[home]
-        links[home] += (copies[part] * ~at_home[part]) @ linked  # those at home ask for themselves
+        partners[part] += linked.sum(axis=1)
+        guest = ~at_home[part]  # those at home ask for themselves
+        links[home] += (copies[part] * guest) @ linked
+        partners[home] += linked[guest].sum(axis=0)
         for query, row in zip(part, linked):
             roots = root[np.append(home[row], query)]
             if (roots != roots[0]).any():
@@ -123,13 +127,24 @@ def _links(shard: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
                 joined[roots] = True
                 root[joined[root]] = roots.min()
     told = at_home | (links > 0)
-    return pd.DataFrame({"node": nodes, "root": nodes[root], "links": links})[told]
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "links": links, "partners": partners})[told]
 
 
 def _recall(distinct: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of up to AUDITED vectors, drawn by hash, that the search found; the
-    truth is their comparison with all vectors, block by block."""
-    queries = distinct.join(found, "node").orderBy(F.xxhash64("node")).limit(AUDITED).toPandas()
+    """Share of their partners that the search found for vectors drawn by hash; the truth is their
+    comparison with all vectors, block by block.
+
+    About AUDITED are drawn from each band of vectors with as many digits in their number of
+    partners, and from those without any.  The band with the lowest mean counts, so that neither
+    single vectors nor copies hide what a rare large group misses.  Vectors wrongly left without
+    partners count by their estimated share of all that have some.
+    """
+    banded = found.withColumn("band", F.when(F.col("partners") > 0, F.length(F.col("partners").cast("string"))).otherwise(0))
+    sizes = {r["band"]: r["count"] for r in banded.groupBy("band").count().collect()}
+    drawn = F.lit(False)
+    for band, size in sizes.items():
+        drawn |= (F.col("band") == band) & (F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(size)) < AUDITED)
+    queries = distinct.join(banded.where(drawn), "node").select("label", "size", "embedding", "band", "partners").toPandas()
     groups = {key: (_unit(g["embedding"]), g.index.to_numpy()) for key, g in queries.groupby(["label", "size"])}
 
     def compared(batches):
@@ -138,13 +153,17 @@ def _recall(distinct: DataFrame, found: DataFrame, least: float) -> float:
             for key, rows in batch.groupby(["label", "size"]):
                 if key in groups:
                     vectors, at = groups[key]
-                    counts[at] += (vectors @ _unit(rows["embedding"]).T >= least) @ rows["copies"].to_numpy()
-        yield pd.DataFrame({"query": np.arange(len(counts)), "links": counts})
+                    counts[at] += (vectors @ _unit(rows["embedding"]).T >= least).sum(axis=1)
+        yield pd.DataFrame({"query": np.arange(len(counts)), "partners": counts})
 
-    truth = distinct.select("label", "size", "embedding", "copies").mapInPandas(compared, "query int, links bigint")
-    links = truth.groupBy("query").agg(F.sum("links").alias("links")).toPandas().set_index("query")["links"]
-    links = links.reindex(queries.index, fill_value=0) - queries["copies"]
-    return float(np.minimum(links, queries["links"]).sum() / max(1, links.sum())) if links.sum() else 1.0
+    truth = distinct.select("label", "size", "embedding").mapInPandas(compared, "query int, partners bigint")
+    partners = truth.groupBy("query").agg(F.sum("partners").alias("partners")).toPandas().set_index("query")["partners"]
+    partners = partners.reindex(queries.index, fill_value=1) - 1  # without the vector itself
+    linked = queries["band"] > 0
+    shares = (queries["partners"] / partners)[linked].groupby(queries["band"]).mean().tolist()
+    missed = (partners[~linked] > 0).mean() * sizes[0] if (~linked).any() else 0
+    some = sum(size for band, size in sizes.items() if band)
+    return float(min([1.0, *shares, some / (some + missed) if missed else 1.0]))
 
 
 def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 4, least_recall: float = 0.95) -> DataFrame:
@@ -152,7 +171,7 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 4,
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest vec_id reachable), ``kept`` (it is its own component's) and
-    ``recall``, as audited.  Only vectors of one label and length are compared.  Vectors that are
+    ``recall``, as audited where it is lowest.  Only vectors of one label and length are compared.  Vectors that are
     null, zero or not finite, and rows without label or id, link with nothing.  Equal vectors are
     searched once and count as links of each other; no list of pairs is made.
 
@@ -170,8 +189,8 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 4,
         graph = stored(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "vector-graph")
         near = F.when(F.col("member"), F.col("near")).alias("near")
         linked = stored(members.join(graph, "node").select(*members.columns, near).groupBy("label", "size", "shard").applyInPandas(
-            _link_search(least, beam), "node bigint, root bigint, links bigint"), "vector-links")
-        counts = stored(linked.groupBy("node").agg(F.sum("links").alias("links")), "vector-link-counts")
+            _link_search(least, beam), "node bigint, root bigint, links bigint, partners bigint"), "vector-links")
+        counts = stored(linked.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners")), "vector-link-counts")
         recall = _recall(distinct, counts, least)
         if recall >= least_recall:
             break

@@ -126,6 +126,16 @@ def test_close_vectors_are_all_linked_beyond_the_size_of_a_shard(spark, monkeypa
     assert {r.component_id for r in found if r.vec_id < 900} == {0}
 
 
+def test_recall_tells_of_links_missed_in_a_rare_group_with_a_hot_vector(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate((rng.normal(size=(4000, 32)), rng.normal(size=32) + rng.normal(scale=0.01, size=(3, 32))))
+    rows = [(0, 32, k, 10**6 if k == 4000 else 1, [float(x) for x in v]) for k, v in enumerate(vectors)]
+    distinct = spark.createDataFrame(rows, "label int, size int, node bigint, copies bigint, embedding array<float>")
+    links = {4000: 1, 4001: 10**6, 4002: 10**6}  # one of two partners each
+    found = spark.createDataFrame([(k, links.get(k, 0), int(k in links)) for k in range(4003)], "node bigint, links bigint, partners bigint")
+    assert embeddings._recall(distinct, found, 0.98) == 0.5
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
