@@ -1,54 +1,30 @@
-"""Lines of a named member inside ZIP archives.
+"""Lines of a named member of archives that were unpacked when stored.
 
-A folder of archives is scanned with Spark's ``binaryFile`` source: each archive is one row
-and one task, opened with the standard-library ``zipfile`` reader and streamed line by line
-(the member is never decompressed whole), so many archives are read in parallel.  A single
-archive must fit Spark's 2 GB limit for one binary row.
+ZIP archives cannot be split, so a large one would keep a single task busy.  Unpacked members are
+plain text files, which Spark reads in parallel blocks whatever their size.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LINES_SCHEMA = "archive string, line_no bigint, line string"
-CHUNK_LINES = 10000
-
 
 def read_archive_lines(spark: SparkSession, path: str, member: str, encoding: str = "utf-8") -> DataFrame:
-    """One row per line of ``member`` in every archive under ``path``: (archive, line_no,
-    line), ``line_no`` from 0, line endings removed.  Archives without the member give no
-    rows.  ``member`` matches a full name inside the archive or, failing that, its last part."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-
-    def run(batches):
-        for pdf in batches:
-            for archive, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    names = z.namelist()
-                    name = member if member in names else next(
-                        (n for n in names if n.rsplit("/", 1)[-1] == member), None)
-                    if name is None:
-                        continue
-                    with z.open(name) as fh:
-                        text = io.TextIOWrapper(fh, encoding=encoding, newline="")
-                        buf, start = [], 0
-                        for line in text:
-                            buf.append(line.rstrip("\r\n"))
-                            if len(buf) == CHUNK_LINES:
-                                yield pd.DataFrame({"archive": archive, "line_no": range(start, start + len(buf)),
-                                                    "line": buf})
-                                start += len(buf)
-                                buf = []
-                        if buf:
-                            yield pd.DataFrame({"archive": archive, "line_no": range(start, start + len(buf)),
-                                                "line": buf})
-
-    return files.mapInPandas(run, LINES_SCHEMA)
+    """One row per line of every file below ``path`` named ``member``: (file, line_no, line),
+    ``line_no`` from 0, line endings removed.  ``member`` may begin with the folders it lies in.
+    Line ends must be single bytes in ``encoding``."""
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", member.rsplit("/", 1)[-1]).text(path)
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = files.select(file.alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
+                         F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+    if "/" in member:
+        lines = lines.where(F.endswith("file", F.lit(f"/{member}")))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("file", "block").count().select("file", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("at"))
+    return lines.withColumn("row", in_block).join(starts, ["file", "block"]).select(
+        "file", (F.col("start") + F.col("row") - 1).alias("line_no"), "line")
 
 
 def split_lines(lines: DataFrame, names: list[str], sep: str = "::") -> DataFrame:

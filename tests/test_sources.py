@@ -84,8 +84,19 @@ def test_archive_member_lines_round_trip(spark, tmp_path):
         z.writestr("dump/other.dat", "x\n")
     with zipfile.ZipFile(folder / "b.zip", "w") as z:
         z.writestr("readme.txt", "no ratings here\n")
-    lines = read_archive_lines(spark, str(folder), "ratings.dat")
-    got = lines.orderBy("line_no").collect()
-    assert [r.line for r in got] == text and {r.archive.rsplit("/", 1)[-1] for r in got} == {"a.zip"}
+    for name in ("a", "b"):
+        with zipfile.ZipFile(folder / f"{name}.zip") as z:
+            z.extractall(tmp_path / "unpacked" / name)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # so that the member is read in many blocks
+    try:
+        lines = read_archive_lines(spark, str(tmp_path / "unpacked"), "ratings.dat")
+        assert lines.sparkSession.read.text(str(tmp_path / "unpacked/a/dump/ratings.dat")).rdd.getNumPartitions() > 1
+        got = lines.orderBy("line_no").collect()
+        assert read_archive_lines(spark, str(tmp_path / "unpacked"), "dump/ratings.dat").count() == len(text)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line for r in got] == text and [r.line_no for r in got] == list(range(len(text)))
+    assert {r.file.split("/unpacked/")[-1] for r in got} == {"a/dump/ratings.dat"}
     parts = split_lines(lines, ["user_id", "film_id", "rating", "rated_at"]).collect()
     assert sorted((p.user_id, p.film_id) for p in parts) == sorted((str(r.user_id), str(r.film_id)) for r in rows)
