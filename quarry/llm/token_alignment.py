@@ -9,7 +9,9 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A single space between two other characters starts a new token in both vocabularies.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 PIECE = 1 << 18  # characters aligned at a time
+KEPT_UNITS, KEPT_LENGTH = 1 << 18, 64  # most units that a worker remembers, and their longest
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 1 << 20  # id pairs in one block of documents
@@ -124,40 +127,94 @@ def piece_bytes(piece: str) -> bytes:
     return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
 
-@lru_cache(maxsize=1)
-def token_pair(byte_model: bytes, piece_model: bytes) -> TokenPair:
-    """The tokenizers, read once per worker."""
-    return TokenPair(byte_model, piece_model)
-
-
-def parts(text: str) -> Iterator[str]:
-    """A text in parts of about ``PIECE`` characters.  The space at each cut starts the next part."""
+def parts(text: str) -> Iterator[list[str]]:
+    """The units of a text, those of about ``PIECE`` characters at a time."""
     start = 0
     while start < len(text):
         cut = CUT.search(text, start + PIECE)
         end = cut.start() if cut else len(text)
-        yield text[start:end]
+        yield CUT.split(text[start:end])
         start = end + 1
 
 
-def aligned_text(tokens: TokenPair, text: str) -> tuple[list, np.ndarray, np.ndarray]:
+class Unit(NamedTuple):
+    """A text between two cuts, aligned: numbers of tokens and groups, the groups, and each link's id pair."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    pairs: tuple[int, ...]
+
+
+class AlignedUnits(dict):
+    """The aligned units that a worker remembers; None for a unit that its pieces do not give back.
+
+    Units start with the space before them, which no token crosses, so that a text's tokens are
+    those of its units in turn.  All units that a text brings along for the first time are
+    encoded and aligned together, as one text.
+    """
+
+    def __init__(self, tokens: TokenPair):
+        super().__init__()
+        self.tokens = tokens
+
+    def of(self, units: list[str]) -> list[Unit | None]:
+        if len(self) > KEPT_UNITS:
+            self.clear()
+        fresh = {unit for unit in units if unit not in self}
+        together = [unit for unit in fresh if unit == unit.strip() != ""]  # other white space may join a token
+        if together:
+            self.update(zip(together, self._aligned(together)))
+        self.update((unit, self._aligned([unit])[0]) for unit in fresh.difference(together))
+        result = list(map(self.__getitem__, units))
+        for unit in fresh:
+            if len(unit) > KEPT_LENGTH:
+                del self[unit]
+        return result
+
+    def _aligned(self, units: list[str]) -> list[Unit | None]:
+        encoded = self.tokens.encode(" ".join(units))
+        if encoded is None:
+            return [None] if len(units) == 1 else [self._aligned([unit])[0] for unit in units]
+        a, b = (np.array(ids) for ids in encoded)
+        ends_a, ends_b = self.tokens.sizes_a[a].cumsum(), self.tokens.sizes_b[b].cumsum()
+        names = self.tokens.names
+        left, right, groups = align(
+            ends_a.tolist(), ends_b.tolist(), [names[k] for k in encoded[0]], [names[k] for k in encoded[1]])
+        pairs = ((a[left] << ID_BITS) | b[right]).tolist()
+        # Tokens, links and groups up to the end of each unit.
+        ends = np.cumsum([len(unit.encode()) + 1 for unit in units])
+        cuts = [np.searchsorted(of, ends, "right").tolist() for of in (
+            ends_a, ends_b, np.minimum(ends_a[left], ends_b[right]), np.intersect1d(ends_a, ends_b, assume_unique=True))]
+        result, from_a, from_b, from_link, from_group = [], 0, 0, 0, 0
+        for to_a, to_b, to_link, to_group in zip(*cuts):
+            result.append(Unit(to_a - from_a, to_b - from_b, to_group - from_group,
+                               ";".join(groups[from_group:to_group]), tuple(pairs[from_link:to_link])))
+            from_a, from_b, from_link, from_group = to_a, to_b, to_link, to_group
+        return result
+
+
+@lru_cache(maxsize=1)
+def aligned_units(byte_model: bytes, piece_model: bytes) -> AlignedUnits:
+    """The tokenizers, read once per worker."""
+    return AlignedUnits(TokenPair(byte_model, piece_model))
+
+
+def aligned_text(known: AlignedUnits, text: str) -> tuple[list, np.ndarray, np.ndarray]:
     """Figures of one text (tokens of either kind, groups, links, digest of the groups), its distinct
     id pairs and the number of links of each.  All are zero or empty where the text has no tokens."""
     digest, figures, pairs = hashlib.sha256(), [0, 0, 0, 0], []
-    for part in parts(text):
-        encoded = tokens.encode(part)
-        if encoded is None:
+    for units in parts(text):
+        found = known.of(units)
+        if None in found:
             figures, pairs = [0, 0, 0, 0], []
             break
-        a, b = encoded
-        names = tokens.names
-        ids_a, ids_b = np.array(a), np.array(b)
-        left, right, groups = align(
-            tokens.sizes_a[ids_a].cumsum().tolist(), tokens.sizes_b[ids_b].cumsum().tolist(),
-            [names[k] for k in a], [names[k] for k in b])
+        *counts, groups, linked = zip(*found)
         digest.update(((";" if pairs else "") + ";".join(groups)).encode())
-        figures = [x + len(y) for x, y in zip(figures, (a, b, groups, left))]
-        pairs.append(np.unique((ids_a[left] << ID_BITS) | ids_b[right], return_counts=True))
+        linked = np.fromiter(chain.from_iterable(linked), np.int64)
+        figures = [x + int(y) for x, y in zip(figures, (*map(sum, counts), len(linked)))]
+        pairs.append(np.unique(linked, return_counts=True))
     if not pairs:
         return [*figures, ""], np.empty(0, np.int64), np.empty(0, np.int64)
     if len(pairs) > 1:
@@ -171,12 +228,12 @@ def aligned_text(tokens: TokenPair, text: str) -> tuple[list, np.ndarray, np.nda
 def _aligned_rows(byte_model: bytes, piece_model: bytes):
     """Rows of ``ALIGNED`` for batches of documents; a new block starts every ``BLOCK`` id pairs."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_pair(byte_model, piece_model)
+        known = aligned_units(byte_model, piece_model)
         block, held = TaskContext.get().partitionId() << ID_BITS, 0
         for batch in batches:
             found = []
             for text in batch["text"]:
-                figures, pairs, links = aligned_text(tokens, text.as_py() or "")
+                figures, pairs, links = aligned_text(known, text.as_py() or "")
                 found.append((*figures, block, pairs, links))
                 held += len(pairs)
                 if held >= BLOCK:
