@@ -254,14 +254,15 @@ def _holdout(df: DataFrame, seed: int, fraction: float = 0.1) -> DataFrame:
     return warm_holdout(drawn, "drawn", ["user_id", "film_id"]).drop("drawn")
 
 
-def _split_facts(spark: SparkSession, root: str) -> DataFrame:
+def holdout_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings with ``in_test``, the split that every hold-out evaluation shares."""
     clean = materialize(_valid_with_seconds(checked_ratings(spark, root)).drop("title"))
     return materialize(_holdout(clean, SPLIT_SEED))
 
 
 def rating_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Stratified 10% hold-out by rating quartile, cold test rows moved back to training."""
-    split = _split_facts(spark, root)
+    split = holdout_facts(spark, root)
     return split.select("user_id", "film_id", "rating", "rated_at", "stratum", "in_test")
 
 
@@ -280,7 +281,7 @@ def holdout_report(spark: SparkSession, root: str, lam: float = 5.0) -> DataFram
 
     One fit with two slots (lam 0 and ``lam``) yields all six: the nested models are prefixes
     of the lam-0 fit because each effect only sees the residual of the earlier ones."""
-    split = _split_facts(spark, root)
+    split = holdout_facts(spark, root)
     train = split.filter(~F.col("in_test"))
     test = split.filter(F.col("in_test"))
     model = fit_effects(train, "rating", FACTORS, [0.0, lam])
@@ -308,7 +309,7 @@ def sweep_grid() -> list[float]:
 
 def lambda_sweep(spark: SparkSession, root: str) -> DataFrame:
     """RMSE for each lam on an inner hold-out of the training rows; ``best`` marks the arg-min."""
-    split = _split_facts(spark, root)
+    split = holdout_facts(spark, root)
     train = split.filter(~F.col("in_test")).drop("in_test", "stratum")
     inner = materialize(_holdout(train, INNER_SPLIT_SEED))
     lams = sweep_grid()
@@ -325,7 +326,8 @@ def lambda_sweep(spark: SparkSession, root: str) -> DataFrame:
 def user_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Ratings per user and calendar year (UTC), with the number and share of half-star ones."""
     half = F.count_if(F.col("rating") % 1 != 0)
-    counts = clean_ratings(spark, root).groupBy("user_id", F.year("rated_at").alias("year")).agg(
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int")))  # in any session time zone
+    counts = clean_ratings(spark, root).groupBy("user_id", year.alias("year")).agg(
         F.count(F.lit(1)).alias("n"), half.alias("n_half"))
     return counts.withColumn("half_share", F.col("n_half") / F.col("n"))
 
@@ -338,7 +340,7 @@ def factor_regression(spark: SparkSession, root: str, max_iter: int = 500) -> Da
     which solve its normal equations) instead of a solver over an indicator matrix, so it
     runs as grouped aggregations at any number of films and users.  Test rows with a film or
     user unseen in training are counted as missing, as in the report."""
-    split = _split_facts(spark, root)
+    split = holdout_facts(spark, root)
     train = split.filter(~F.col("in_test"))
     test = split.filter(F.col("in_test"))
     model = fit_two_way_least_squares(train, "rating", ["film_id", "user_id"], max_iter=max_iter)
