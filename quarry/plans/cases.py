@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from quarry.operators.forecast import (
     exponential_smoothing, linear_trend, nearest_dates, smooth_series, support_vector_line)
 from quarry.operators.joins import join_null_safe
+from quarry.operators.trees import boosted_changes, forest_trend, lag_rows, next_values
 from quarry.session import materialize, work_dir
-from quarry.sources import publish, read_wide_days, write_report
+from quarry.sources import publish, read_wide_days, write_report, write_table
 from quarry.sources.tables import day_columns, header_date
 
 SERIES_KEYS = ["province", "country", "lat", "lon"]
@@ -195,6 +196,34 @@ def svr_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
         F.col("series").alias("country"), "date", "actual", F.col("y_hat").alias("predicted"))
 
 
+def forest_trend_forecast(spark: SparkSession, root: str, trees: int = 500) -> DataFrame:
+    """Cumulative cases regressed on the date by a random forest that knows the country."""
+    long, _ = _country_long(spark, root)
+    long = materialize(long)
+    return _with_actual(forest_trend(long, trees), long).select(
+        F.col("series").alias("country"), "date", "actual", F.col("y_hat").alias("predicted"))
+
+
+def country_lag_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each country's cumulative cases one day ahead, by boosted trees on the days before.
+
+    One model learns from the training dates of all countries.  A forecast reads the country's
+    counts up to the day before, test dates included, and nothing later.  Writes the fitted
+    ``model``, the ``forecasts`` and the ``scores`` (RMSE per country) under ``out``, by default a
+    fresh folder under the session's checkpoint folder."""
+    out = out or work_dir(spark, "country_lag_forecast")
+    long, _ = _country_long(spark, root)
+    rows = materialize(lag_rows(long.fillna(0.0, ["y"])))
+    model = boosted_changes(rows.filter("is_train"))
+    if model:
+        model.save(f"{out}/model")
+    forecasts = publish(next_values(model, rows.filter("not is_train")).select(
+        F.col("series").alias("country"), "date", F.col("y").cast("bigint").alias("actual"), "y_hat"), f"{out}/forecasts")
+    write_table(forecasts.groupBy("country").agg(
+        F.sqrt(F.avg(F.pow(F.col("actual") - F.col("y_hat"), 2))).alias("rmse")), f"{out}/scores")
+    return forecasts
+
+
 def _global_long(spark: SparkSession, root: str, all_train: bool = False) -> DataFrame:
     split = backtest_split(spark, root)
     is_train = F.lit(True) if all_train else (F.col("split") == "train")
@@ -212,7 +241,8 @@ def ets_forecast(spark: SparkSession, root: str) -> DataFrame:
 def _global_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every model's back-test predictions of the global series, long, beside actuals."""
     long = materialize(_global_long(spark, root))
-    models = {"linear": linear_trend, "knn": nearest_dates, "svr": support_vector_line, "ets": exponential_smoothing}
+    models = {"linear": linear_trend, "knn": nearest_dates, "svr": support_vector_line,
+              "ets": exponential_smoothing, "forest": forest_trend}
     preds = reduce(DataFrame.unionByName, (
         fit(long).select("series", "date", F.lit(name).alias("model"), "y_hat") for name, fit in models.items()))
     return _with_actual(preds, long)

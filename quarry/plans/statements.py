@@ -8,6 +8,9 @@ every window is partitioned by entity, so work spreads over entities.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -203,11 +206,7 @@ def funding_composition(spark: SparkSession, root: str) -> DataFrame:
     col_of = {lab: F.col(f"c{i}") for i, lab in enumerate(labels)}
     classes = []
     for name, labs in FUNDING_CLASSES.items():
-        if len(labs) == 1:
-            v = col_of[labs[0]]
-        else:
-            v = sum((F.coalesce(col_of[lab], F.lit(0)) for lab in labs[1:]), F.coalesce(col_of[labs[0]], F.lit(0)))
-            v = F.when(F.greatest(*[col_of[lab].isNotNull() for lab in labs]), v)
+        v = reduce(add, [col_of[lab] for lab in labs])  # missing when any part is missing
         if name in FLOORED_AT_ZERO:
             v = F.when(v < 0, F.lit(0)).otherwise(v)
         classes.append(F.coalesce(v, F.lit(0)))
@@ -242,6 +241,21 @@ def cashflow_summary(spark: SparkSession, root: str, year: int = 2019) -> DataFr
                        "operating", "investing", "financing", "dividends", "share_proceeds", "fixed_asset_purchases")
 
 
+def cashflow_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and year, operating cash flow over the interest and dividends paid out of it.
+
+    Payments are reported with or without a minus sign, so their size counts.  ``coverage`` is null
+    when one of the three amounts is missing or nothing was paid."""
+    year = F.col("period").cast("int")
+    annual = _first_facts(spark, root).filter((F.col("statement") == "cashflow_annual") & F.col("period").rlike("^[0-9]{4}$"))
+    paid = F.abs("interest_paid") + F.abs("dividends")
+    return annual.groupBy("entity", year.alias("year")).agg(
+        _pick("cashflow_annual", CASHFLOW_LABELS["operating"]).alias("operating"),
+        _pick("cashflow_annual", INTEREST_PAID).alias("interest_paid"),
+        _pick("cashflow_annual", CASHFLOW_LABELS["dividends"]).alias("dividends")).withColumn(
+        "coverage", safe_ratio(F.col("operating"), paid))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain-SQL statements of what the jobs of the same name return, used by the tests.
 
@@ -330,7 +344,7 @@ _FUNDING_LABELS = [lab for labs in FUNDING_CLASSES.values() for lab in labs]
 def _funding_class_sql(name: str) -> str:
     labs = FUNDING_CLASSES[name]
     cols = [f"f{_FUNDING_LABELS.index(lab)}" for lab in labs]
-    v = cols[0] if len(cols) == 1 else " + ".join(f"coalesce({c}, 0)" for c in cols)
+    v = " + ".join(cols)
     if name in FLOORED_AT_ZERO:
         v = f"CASE WHEN ({v}) < 0 THEN 0 ELSE ({v}) END"
     return f"coalesce({v}, 0)"
@@ -392,3 +406,13 @@ x AS (SELECT entity, period,
       FROM m)
 SELECT entity, period, {", ".join(f"{c}, {c}_change" for c in MARGINS)} FROM x WHERE rn = 1
 """
+
+
+CASHFLOW_COVERAGE_SQL = f"""
+SELECT *, operating / nullif(abs(interest_paid) + abs(dividends), 0) AS coverage
+FROM (SELECT entity, CAST(period AS INTEGER) AS year,
+             {_pick_sql('cashflow_annual', CASHFLOW_LABELS['operating'])} AS operating,
+             {_pick_sql('cashflow_annual', INTEREST_PAID)} AS interest_paid,
+             {_pick_sql('cashflow_annual', CASHFLOW_LABELS['dividends'])} AS dividends
+      FROM {_FIRST} WHERE statement = 'cashflow_annual' AND regexp_full_match(period, '[0-9]{{4}}') GROUP BY entity, period)
+"""
