@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 from pyspark.sql import functions as F
@@ -71,3 +73,12 @@ def test_null_safe_join_matches_null_keys(spark):
     b = spark.createDataFrame([(None, "x", 10), ("q", "x", 20)], "province string, country string, w int")
     got = {(r.province, r.v, r.w) for r in join_null_safe(a, b, ["province", "country"]).collect()}
     assert got == {(None, 1, 10), ("p", 2, None)}
+
+
+def test_each_task_keeps_only_its_nearest_points(spark):
+    pts = spark.createDataFrame(_points(), "venue_id string, category string, lat double, lng double")
+    sites = spark.createDataFrame([("s", 21.03, 105.85)], "site_id string, site_lat double, site_lng double")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        radius_join(sites, pts, 1000.0, 500).explain()
+    before_shuffle = plan.getvalue().split("Exchange hashpartitioning(site_id")[1]
+    assert "WindowGroupLimit" in before_shuffle
