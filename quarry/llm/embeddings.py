@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.proximity_graph import BEAM, QUERIES, build_graph, comes_near
+from quarry.llm.proximity_graph import BEAM, QUERIES, build_graph, within_range
 from quarry.llm.storage import stored
 
 SHARD_ROWS = 500
@@ -84,6 +84,17 @@ def _neighbours(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "near": list(nodes[graph])})
 
 
+def _both_ways(nodes: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours of all ``nodes`` in turn, as positions, and where each one's begin.  Those outside are left out."""
+    source, target = np.repeat(np.arange(len(nodes)), [len(others) for others in near]), np.concatenate([*near, nodes[:0]])
+    at = np.minimum(np.searchsorted(nodes, target), max(len(nodes) - 1, 0))
+    known = nodes[at] == target
+    source, target = source[known], at[known]
+    pairs = np.unique(np.concatenate((source * len(nodes) + target, target * len(nodes) + source)))
+    source, target = np.divmod(pairs, max(len(nodes), 1))
+    return target, np.searchsorted(source, np.arange(len(nodes) + 1))
+
+
 def _link_search(least: float, beam: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return lambda shard: _links(shard, least, beam)
 
@@ -93,28 +104,25 @@ def _links(shard: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
     it has, as distinct partners and with their copies, and the smallest one reached over links of
     this shard.
 
-    Members of the graph are in it themselves; others search it.  Whoever comes near any member is
-    compared with all vectors at home, so a group of any size and density is counted whole.
+    Vectors at home are found by range-expanding search in the graph, whose neighbour lists are united
+    over shards and read in both directions; each link is then verified in double precision.
     """
     shard = shard.sort_values("node")
     nodes, copies = shard["node"].to_numpy(), shard["copies"].to_numpy()
     at_home, member, asks = (shard[name].to_numpy(dtype=bool) for name in ("home", "member", "asks"))
     exact, home = _unit(shard["embedding"]), np.flatnonzero(at_home)
-    guests = np.flatnonzero(asks & ~member)
-    if len(guests):
-        inner, near = nodes[member], shard["near"][member]
-        graph = np.repeat(np.arange(len(inner))[:, None], near.map(len).max(), axis=1)
-        for row, others in enumerate(near):
-            at = np.minimum(np.searchsorted(inner, others), len(inner) - 1)
-            at = at[inner[at] == others]
-            graph[row, :len(at)] = at
-        single = exact.astype(np.float32)
-        asks[guests] = comes_near(single[member], graph, single[guests], least - MARGIN, beam)
+    single, inner = exact.astype(np.float32), np.flatnonzero(member)
+    graph = _both_ways(nodes[inner], shard["near"].to_numpy()[inner])
+    own = np.full(len(nodes), -1)
+    own[inner] = np.arange(len(inner))
     links, partners, root = np.zeros(len(nodes), dtype=np.int64), np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
     asking = np.flatnonzero(asks)
     for k in range(0, len(asking), QUERIES):
         part = asking[k:k + QUERIES]
-        linked = (exact[part] @ exact[home].T >= least) & (part[:, None] != home)
+        linked = within_range(single[inner], graph, own[part], single[part], least - MARGIN, beam)[:, own[home]]
+        linked &= part[:, None] != home
+        query, other = np.nonzero(linked)
+        linked[query, other] = np.einsum("nd,nd->n", exact[part[query]], exact[home[other]]) >= least
         links[part] += linked @ copies[home]
         partners[part] += linked.sum(axis=1)
         guest = ~at_home[part]  # those at home ask for themselves
@@ -166,7 +174,7 @@ def _recall(distinct: DataFrame, found: DataFrame, least: float) -> float:
     return float(min([1.0, *shares, some / (some + missed) if missed else 1.0]))
 
 
-def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 4, least_recall: float = 0.95) -> DataFrame:
+def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 2, least_recall: float = 0.95) -> DataFrame:
     """Links of ``vectors`` (``vec_id``, ``embedding``, ``label``) at a cosine of ``least`` or more.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),

@@ -77,11 +77,36 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM) ->
     return graph
 
 
-def comes_near(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int = BEAM) -> np.ndarray:
-    """For each query, whether greedy search from the medoid finds a node with a similarity of at least ``least``."""
-    start, near = medoid(vectors), np.zeros(len(queries), dtype=bool)
-    for at in range(0, len(queries), QUERIES):
-        part = queries[at:at + QUERIES]
-        nodes, _ = _greedy(vectors, graph, part, start, beam)
-        near[at:at + QUERIES] = np.einsum("qbd,qd->qb", vectors[nodes], part).max(axis=1) >= least
-    return near
+def within_range(vectors: np.ndarray, graph: tuple[np.ndarray, np.ndarray], own: np.ndarray, queries: np.ndarray,
+                 least: float, beam: int = BEAM) -> np.ndarray:
+    """Which nodes a range-expanding search finds for each query at a similarity of ``least`` or more.
+
+    ``graph`` holds the neighbours of all nodes in turn and where each node's begin (and end).  A
+    query that is a node itself (``own``, else -1) starts there, the others where greedy search from
+    the medoid gets closest.  From then on the neighbours of every node in range are looked at until
+    none of them adds another one, so the search widens with the number of vectors in range.
+    """
+    near, begins = graph
+    seen = np.zeros((len(queries), len(vectors)), dtype=bool)
+    inside = np.zeros_like(seen)
+    here = np.flatnonzero(own >= 0)
+    seen[here, own[here]] = inside[here, own[here]] = True
+    guests = np.flatnonzero(own < 0)
+    if len(guests):
+        lists = np.diff(begins)
+        square = np.repeat(np.arange(len(vectors))[:, None], max(lists.max(), 1), axis=1)
+        square[np.repeat(np.arange(len(vectors)), lists), np.arange(len(near)) - np.repeat(begins[:-1], lists)] = near
+        nodes, _ = _greedy(vectors, square, queries[guests], medoid(vectors), min(beam, len(vectors)))
+        inside[guests[:, None], nodes] = np.einsum("qbd,qd->qb", vectors[nodes], queries[guests]) >= least
+        seen[guests[:, None], nodes] = True
+    query, node = np.nonzero(inside)
+    while len(query):
+        lists = begins[node + 1] - begins[node]
+        at = np.arange(lists.sum()) - np.repeat(lists.cumsum() - lists, lists) + np.repeat(begins[node], lists)
+        pairs = np.unique(np.repeat(query, lists) * len(vectors) + near[at])
+        query, node = np.divmod(pairs[~seen.ravel()[pairs]], len(vectors))
+        seen[query, node] = True
+        close = np.einsum("nd,nd->n", vectors[node], queries[query]) >= least
+        query, node = query[close], node[close]
+        inside[query, node] = True
+    return inside
