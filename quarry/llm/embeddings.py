@@ -77,11 +77,17 @@ def _sharded(distinct: DataFrame, overlap: int, least: float) -> DataFrame:
         "node", "copies", "embedding")
 
 
-def _neighbours(shard: pd.DataFrame) -> pd.DataFrame:
-    shard = shard.sort_values("node")
-    nodes = shard["node"].to_numpy()
-    graph = build_graph(_unit(shard["embedding"]).astype(np.float32))
-    return pd.DataFrame({"node": nodes, "near": list(nodes[graph])})
+def _neighbour_lists(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Neighbours of each vector in its shard's graph, and whether one of them is in range."""
+    def lists(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values("node")
+        nodes, vectors = shard["node"].to_numpy(), _unit(shard["embedding"]).astype(np.float32)
+        graph = build_graph(vectors)
+        likeness = np.concatenate([
+            np.einsum("nkd,nd->nk", vectors[graph[k:k + QUERIES]], vectors[k:k + QUERIES]) for k in range(0, len(nodes), QUERIES)])
+        in_range = ((likeness >= least - MARGIN) & (graph != np.arange(len(nodes))[:, None])).any(axis=1)
+        return pd.DataFrame({"node": nodes, "near": list(nodes[graph]), "linked": in_range})
+    return lists
 
 
 def _both_ways(nodes: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +189,9 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 2,
     null, zero or not finite, and rows without label or id, link with nothing.  Equal vectors are
     searched once and count as links of each other; no list of pairs is made.
 
-    Every link reported is verified in double precision.  Links can be missed: if the audit finds
+    Each vector enters the graphs of the ``overlap`` nearest shards.  Only one that has a neighbour in
+    range there goes on to search every other shard that can hold a partner, so single vectors cost
+    the same however many shards there are.  Every link reported is verified in double precision.  Links can be missed: if the audit finds
     less than ``least_recall`` of them, overlap and beam are doubled, up to twice; if that is not
     enough, a RuntimeError is raised.
     """
@@ -193,10 +201,12 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 2,
     beam = BEAM
     for _ in range(3):
         members = stored(_sharded(distinct, overlap, least), "vector-shards")
-        lists = members.where("member").groupBy("label", "size", "shard").applyInPandas(_neighbours, "node bigint, near array<bigint>")
-        graph = stored(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "vector-graph")
+        lists = members.where("member").groupBy("label", "size", "shard").applyInPandas(
+            _neighbour_lists(least), "node bigint, near array<bigint>, linked boolean")
+        graph = stored(lists.groupBy("node").agg(
+            F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"), F.bool_or("linked").alias("linked")), "vector-graph")
         near = F.when(F.col("member"), F.col("near")).alias("near")
-        linked = stored(members.join(graph, "node").select(*members.columns, near).groupBy("label", "size", "shard").applyInPandas(
+        linked = stored(members.join(graph, "node").where("member or linked").select(*members.columns, near).groupBy("label", "size", "shard").applyInPandas(
             _link_search(least, beam), "node bigint, root bigint, links bigint, partners bigint"), "vector-links")
         counts = stored(linked.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners")), "vector-link-counts")
         recall = _recall(distinct, counts, least)
