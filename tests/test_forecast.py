@@ -96,7 +96,7 @@ def test_global_jobs_agree_with_each_other(spark):
     split = cases.backtest_split(spark, root).toPandas()
     test_dates = set(split.loc[split["split"] == "test", "date"])
     board = cases.model_backtest_leaderboard(spark, root).toPandas()
-    assert set(board["model"]) == {"linear", "knn", "svr", "ets"}
+    assert set(board["model"]) == {"linear", "knn", "svr", "ets", "forest"}
     for _, g in board.groupby("model"):
         assert set(g["date"]) == test_dates
         assert g["rmse"].iloc[0] == pytest.approx(np.sqrt(((g["actual"] - g["predicted"]) ** 2).mean()))
