@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,6 @@ from quarry.llm.texts import held_out
 WINDOW = 256  # bytes; the last window of a text is filled up with zeros
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -127,7 +125,7 @@ def predicted_language(text: str, model: LanguageModel | None) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def predictions(texts: pd.Series) -> pd.DataFrame:
         result = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
-        lettered = texts[texts.map(lambda t: bool(t and LETTER.search(t)))] if model else texts[:0]
+        lettered = texts[texts.map(lambda t: any(map(str.isalpha, t or "")))] if model else texts[:0]
         for start in range(0, len(lettered), 256):
             part = lettered.iloc[start:start + 256]
             each = [model.probabilities(windows_of(t.encode())).mean(axis=0) for t in part]

@@ -93,10 +93,10 @@ def test_classifiers_without_anything_to_learn_from(spark):
 def test_language_of_held_out_texts(spark):
     words = {"en": ["the", "which", "thing", "with"], "de": ["der", "nicht", "schön", "und"], "es": ["que", "los", "año", "llama"]}
     rows = [(k, " ".join(words[lang][(k * 7 + j * j) % 4] for j in range(20 + k % 60)), lang) for k in range(400) for lang in [list(words)[k % 3]]]
-    docs = spark.createDataFrame(rows + [(900, "12 !!", "en"), (901, None, "de")], "doc_id bigint, text string, lang string")
+    docs = spark.createDataFrame(rows + [(900, "12 !!", "en"), (901, None, "de"), (902, "½ ² ③", "es"), (903, "", "en")], "doc_id bigint, text string, lang string")
     found = docs.select("doc_id", "lang", predicted_language("text", learned_language(docs)).alias("p")).select("doc_id", "lang", "p.*").collect()
     assert sum(r.lang == r.lang_pred for r in found if r.doc_id < 900) > 390
-    assert [(r.lang_pred, r.score) for r in found if r.doc_id >= 900] == [("und", 0.0)] * 2
+    assert [(r.lang_pred, r.score) for r in found if r.doc_id >= 900] == [("und", 0.0)] * 4
 
 
 @pytest.mark.parametrize("count", [0, 60])
