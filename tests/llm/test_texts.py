@@ -3,6 +3,7 @@ small texts.  All texts, chat turns and credentials here are made up for these t
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -33,6 +34,44 @@ def test_overlap_with_short_items_repeats_and_letter_case(spark):
     assert sorted(r.doc_id or 0 for r in without_overlap(docs, items).collect()) == [0, 2, 4, 5]
 
 
+def plain_overlap(text, items, width):
+    """Words, hit words and items of one text, by comparing every window with every item."""
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
+    here, hit, found = words(text), set(), set()
+    for item, told in items:
+        own = words(told)
+        size = min(width, len(own))
+        windows = {tuple(own[k:k + size]) for k in range(len(own) - size + 1)} if own else set()
+        for at in range(len(here) - size + 1):
+            if tuple(here[at:at + size]) in windows:
+                hit |= set(range(at, at + size))
+                found.add(str(item))
+    return len(here), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 3000])
+def test_overlap_equals_comparing_all_windows(spark, broadcast_bytes):
+    draw = random.Random(5)
+    items = [(k, " ".join(draw.choice("abcÄß") for _ in range(size))) for k, size in enumerate([3, 4, 5, 6, 9, 30, 0])]
+    texts = [draw.choice(["", "!? "]) + draw.choice([" ", ", ", "\n"]).join(draw.choice("abCÄßß") for _ in range(n))
+             for n in [0, 1, 4, 255, 256, 257, 259, 260, 261, 512, 513, 1500]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("row", F.lit("clash")).withColumn("words", F.lit(1))
+    found = benchmark_overlap(docs, spark.createDataFrame(items, "item_id int, text string"), 5, broadcast_bytes).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {k: plain_overlap(t, items, 5) for k, t in enumerate(texts)}
+
+
+def test_overlap_in_a_text_of_millions_of_characters(spark):
+    item = "one two three four five six seven eight nine ten"
+    words = ["filler"] * 700_000
+    for at in (250, 123_456, 699_990):
+        words[at:at + 10] = item.split()
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string")
+    found = benchmark_overlap(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).first()
+    assert (found.n_words, found.n_hit) == (700_000, 30)
+
+
 def test_weak_secrets_count_only_beside_their_complement(spark):
     far = " word" * 200
     texts = {1: f"key {ACCESS_KEY} then {MIXED_KEY} at https://example.org/v1", 2: f"only {MIXED_KEY}", 3: f"{ACCESS_KEY}{far} {MIXED_KEY}",
