@@ -218,6 +218,28 @@ def funding_composition(spark: SparkSession, root: str) -> DataFrame:
         "entity", "period", "component", "amount")
 
 
+def entity_screening(spark: SparkSession, root: str) -> DataFrame:
+    """All companies ranked by growth, profitability and debt in their latest quarter.
+
+    A measure is null, and so is its rank, when an input is missing or the divisor is 0.  Equal values
+    share a rank.  The ranks of a measure come from one sort of one short row per company."""
+    by_period = Window.partitionBy("entity").orderBy("period")
+    metrics = income_metrics(spark, root).select(
+        "entity", "period", "revenue_4q", "profit_4q", "total_assets", F.lag("revenue_4q", 4).over(by_period).alias("earlier"),
+        F.lead("period").over(by_period).isNull().alias("latest")).where("latest")
+    loans = funding_composition(spark, root).where(F.col("component").isin("short_loans", "long_loans")).groupBy(
+        "entity", "period").agg(F.sum("amount").alias("loans"))
+    measures = {
+        "revenue_growth": safe_ratio(F.col("revenue_4q"), F.col("earlier")) - 1,
+        "net_margin": safe_ratio(F.col("profit_4q"), F.col("revenue_4q")),
+        "return_on_assets": safe_ratio(F.col("profit_4q"), F.col("total_assets")),
+        "debt_share": safe_ratio(F.col("loans"), F.col("total_assets"))}
+    rows = metrics.join(loans, ["entity", "period"], "left").select("entity", "period", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()])))
+    falling = F.rank().over(Window.partitionBy("measure").orderBy(F.desc_nulls_last("value")))
+    return rows.select("entity", "measure", "period", "value", F.when(F.col("value").isNotNull(), falling).alias("rank"))
+
+
 def cashflow_summary(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Annual cash-flow measures per entity plus a year-to-date row for ``year`` built from
     the quarterly statement and labelled with its newest quarter."""
@@ -416,3 +438,18 @@ FROM (SELECT entity, CAST(period AS INTEGER) AS year,
              {_pick_sql('cashflow_annual', CASHFLOW_LABELS['dividends'])} AS dividends
       FROM {_FIRST} WHERE statement = 'cashflow_annual' AND regexp_full_match(period, '[0-9]{{4}}') GROUP BY entity, period)
 """
+
+ENTITY_SCREENING_SQL = f"""
+WITH m AS (SELECT *, lag(revenue_4q, 4) OVER (PARTITION BY entity ORDER BY period) AS earlier FROM ({INCOME_METRICS_SQL})),
+l AS (SELECT entity, period, sum(amount) AS loans FROM ({FUNDING_COMPOSITION_SQL})
+      WHERE component IN ('short_loans', 'long_loans') GROUP BY entity, period),
+t AS (SELECT m.*, l.loans FROM m LEFT JOIN l USING (entity, period)
+      WHERE period = (SELECT max(period) FROM m o WHERE o.entity = m.entity)),
+v AS (SELECT entity, 'revenue_growth' AS measure, period, revenue_4q / nullif(earlier, 0) - 1 AS value FROM t
+      UNION ALL SELECT entity, 'net_margin', period, profit_4q / nullif(revenue_4q, 0) FROM t
+      UNION ALL SELECT entity, 'return_on_assets', period, profit_4q / nullif(total_assets, 0) FROM t
+      UNION ALL SELECT entity, 'debt_share', period, loans / nullif(total_assets, 0) FROM t)
+SELECT entity, measure, period, CAST(value AS DOUBLE) AS value, CASE WHEN value IS NOT NULL THEN CAST(1 + (
+       SELECT count(*) FROM v o WHERE o.measure = v.measure AND o.value > v.value) AS INTEGER) END AS rank
+FROM v
+"""

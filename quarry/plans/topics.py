@@ -72,6 +72,29 @@ def topic_label_counts(spark: SparkSession, root: str) -> DataFrame:
                          (F.max("label").over(everything) + 1).cast("int").alias("width"))
 
 
+def topic_keywords(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that best set each topic apart, to tell what the numbered topics are about.
+
+    ``score`` is the chi-squared statistic of documents with or without the topic and with or without
+    the word; only words more frequent inside the topic than outside qualify.  Scores are compared at
+    6 decimals, ties go to the smaller word_id.  Documents without a label count as outside."""
+    docs = read_table(spark, root, "topic_docs").select("label", "word_ids")
+    words = docs.select("label", F.explode(F.array_distinct("word_ids")).alias("word_id")).where(F.col("word_id") > RANK_OFFSET)
+    counts = materialize(words.groupBy("label", "word_id").agg(F.count(F.lit(1)).alias("n_docs")))
+    sizes = docs.groupBy("label").agg(F.count(F.lit(1)).alias("inside"))
+    everything = docs.count()
+    table = counts.join(F.broadcast(sizes), "label").join(
+        counts.groupBy("word_id").agg(F.sum("n_docs").alias("holding")), "word_id")
+    n, inside, holding = F.col("n_docs"), F.col("inside"), F.col("holding")
+    outside = F.lit(everything) - inside
+    apart = (n * outside - (holding - n) * inside).cast("double")
+    margins = inside.cast("double") * outside * holding * (F.lit(everything) - holding)
+    scored = table.where((outside > 0) & (apart > 0)).withColumn("score", apart * apart * everything / margins)
+    best = Window.partitionBy("label").orderBy(F.round("score", 6).desc(), "word_id")
+    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "label", "position", "word_id", "n_docs", "score")
+
+
 def topic_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Label of each document as a vector with a 1 at its position, as wide as the largest label."""
     d = read_table(spark, root, "topic_docs").select("doc_id", "label")
@@ -157,3 +180,17 @@ TOPIC_ONE_HOT_SQL = """
 SELECT doc_id, label, list_transform(range(0, (SELECT max(label) + 1 FROM topic_docs)), lambda k: CAST(k = label AS INTEGER)) AS one_hot
 FROM topic_docs
 """
+
+TOPIC_KEYWORDS_SQL = """
+WITH w AS (SELECT label, unnest(list_distinct(word_ids)) AS word_id FROM topic_docs),
+c AS (SELECT label, word_id, count(*) AS a FROM w WHERE word_id >= 4 GROUP BY ALL),
+t AS (SELECT c.label, word_id, a, (SELECT count(*) FROM topic_docs d WHERE d.label = c.label) - a AS b,
+             sum(a) OVER (PARTITION BY word_id) - a AS c, (SELECT count(*) FROM topic_docs) AS n FROM c),
+f AS (SELECT *, n - a - b - c AS d FROM t WHERE label IS NOT NULL),
+s AS (SELECT label, word_id, a AS n_docs, CAST(n AS DOUBLE) * pow(CAST(a * d - b * c AS DOUBLE), 2)
+             / (CAST(a + b AS DOUBLE) * (c + d) * (a + c) * (b + d)) AS score
+      FROM f WHERE c + d > 0 AND a / (a + b) > c / (c + d))
+SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY round(score, 6) DESC, word_id) AS INTEGER) AS position,
+       word_id, n_docs, score
+FROM s QUALIFY position <= 20
+"""
