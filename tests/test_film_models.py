@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date, datetime, timezone
 
 import numpy as np
 import pytest
@@ -81,3 +82,10 @@ def test_numbers_follow_the_order_without_gaps(spark):
     found = numbered(rows, "n", F.floor(F.col("v") / 10), F.col("v")).collect()
     assert [r.v for r in sorted(found, key=lambda r: r.n)] == sorted(r.v for r in found)
     assert sorted(r.n for r in found) == list(range(1, 102))
+
+
+def test_model_ageing_without_earlier_ratings_is_empty(spark, tables):
+    found = film_models.rating_model_ageing(spark, tables, datetime(1990, 1, 1, tzinfo=timezone.utc))
+    assert found.columns == ["month", "n", "n_cold", "rmse", "rmse_mean"] and found.count() == 0
+    later = film_models.rating_model_ageing(spark, tables, datetime(2005, 6, 1, tzinfo=timezone.utc)).collect()
+    assert min(r.month for r in later) == date(2005, 6, 1) and all(r.n_cold == r.n for r in later[1:])  # each user rates for a few days only
