@@ -1,13 +1,13 @@
 """Per-film rating count, mean and latest time, kept current while ratings arrive.
 
 Structured Streaming job: ratings files are read as a stream and validated like the batch
-clean table.  Valid rows are de-duplicated across the whole stream (an exact repeat counts
-once however far apart the copies arrive, so that state has no watermark) and aggregated
-per film with no lateness cut-off; both states live in the session's state store.  Each
-micro-batch appends the new totals of the films it changed to an upsert log, one folder per
-batch (a replayed batch rewrites only its own folder), and the results table is the newest
-row of every film in that log.  Invalid rows, de-duplicated the same way, go to a quarantine
-table through Spark's exactly-once file sink.  Checkpoints make both queries resumable, so a
+clean table.  Valid rows are de-duplicated across the whole stream: an exact repeat counts once
+however far apart the copies arrive.  Each micro-batch stores the rows it counted, in order of
+time, and a later one only reads those of its own time span again.  It appends the new totals of
+the films it changed to an upsert log.  Both have one folder per batch, built from the batches
+before it, so a replayed batch rewrites only its own folders.  The results table is the newest
+row of every film in that log.  Invalid rows, de-duplicated the same way in the session's state
+store, go to a quarantine table through Spark's exactly-once file sink.  Checkpoints make both queries resumable, so a
 restart neither loses nor double counts rows.
 """
 
@@ -37,17 +37,45 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+SEEN_SCHEMA = "user_id bigint, film_id bigint, rating double, rated_at bigint, batch bigint"
 UPDATES_SCHEMA = "film_id bigint, n bigint, rating_sum double, last_rated_at timestamp, batch bigint"
 
 
 def write_updates(totals: DataFrame, batch_id: int, state: str) -> None:
     """Append one micro-batch's new per-film totals to the upsert log.  A batch replayed
-    after a restart recomputes the same rows from the state store and replaces only its own
+    after a restart recomputes the same rows from the batches before it and replaces only its own
     folder, so the log never double counts."""
     (totals.select("film_id", "n", "rating_sum", "last_rated_at")
      .write.mode("overwrite").parquet(f"{state}/updates/batch={batch_id}"))
 
 
+def count_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Count the valid rows of a micro-batch that no earlier batch has counted."""
+    spark, seen = batch.sparkSession, f"{state}/seen"
+    new = batch.repartitionByRange("rated_at", "user_id", "film_id", "rating").distinct()
+    earlier = _before(spark, seen, SEEN_SCHEMA, batch_id)
+    if earlier is not None:
+        first, last = batch.agg(F.min("rated_at"), F.max("rated_at")).first()
+        counted = earlier.filter(F.col("rated_at").between(first, last)).select(*[F.col(c).alias(f"__{c}") for c in batch.columns])
+        new = new.join(counted, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in batch.columns], "left_anti")
+    new.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+    totals = spark.read.schema(batch.schema).parquet(f"{seen}/batch={batch_id}").groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max(F.timestamp_seconds("rated_at")).alias("last_rated_at"))
+    known = _current_rows(spark, state, batch_id)
+    if known is not None:
+        totals = totals.unionByName(known.drop("batch").join(totals.select("film_id"), "film_id", "left_semi")).groupBy("film_id").agg(
+            F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"), F.max("last_rated_at").alias("last_rated_at"))
+    write_updates(totals, batch_id, state)
+
+
+def _before(spark: SparkSession, folder: str, schema: str, batch_id: int | None) -> DataFrame | None:
+    """Rows of the batches before ``batch_id`` (None: of all) in a folder with one sub-folder per batch."""
+    if not _exists(spark, folder):
+        return None
+    rows = spark.read.schema(schema).parquet(folder)
+    return rows if batch_id is None else rows.filter(F.col("batch") < batch_id)
+
+
 def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame, state: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the two streaming queries (quarantine, per-film upserts) over Parquet ratings
@@ -72,19 +100,16 @@ def start_film_rating_stream(spark: SparkSession, source: str, films: DataFrame,
                   .option("checkpointLocation", f"{state}/checkpoint/quarantine")
                   .trigger(**trigger).start())
 
-    good = checked.filter(F.col("reason").isNull()).dropDuplicates(keys)
-    totals = good.groupBy("film_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
-        F.max(F.timestamp_seconds("rated_at")).alias("last_rated_at"))
-    upserts = (totals.writeStream.outputMode("update")
-               .foreachBatch(lambda batch, batch_id: write_updates(batch, batch_id, state))
+    good = checked.filter(F.col("reason").isNull()).select(*keys)
+    upserts = (good.writeStream
+               .foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, state))
                .option("checkpointLocation", f"{state}/checkpoint/totals")
                .trigger(**trigger).start())
     return [quarantine, upserts]
 
 
-def _latest_snapshot(spark: SparkSession, state: str) -> int | None:
-    """Batch id of the newest finished snapshot, if any."""
+def _latest_snapshot(spark: SparkSession, state: str, before: int | None = None) -> int | None:
+    """Batch id of the newest finished snapshot (of those ``before`` a batch), if any."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(f"{state}/snapshots")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -93,19 +118,19 @@ def _latest_snapshot(spark: SparkSession, state: str) -> int | None:
     done = [int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(folder)
             if st.getPath().getName().startswith("upto=")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max(done) if done else None
+    return max((upto for upto in done if before is None or upto < before), default=None)
 
 
-def _current_rows(spark: SparkSession, state: str) -> DataFrame | None:
-    """Newest (n, rating_sum, last_rated_at) per film: the newest snapshot plus the upsert
-    log's later batches, whose older folders are pruned by the batch filter."""
-    upto = _latest_snapshot(spark, state)
+def _current_rows(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
+    """Newest (n, rating_sum, last_rated_at) per film, as of the batch ``before`` if given: the newest
+    snapshot plus the upsert log's later batches, whose older folders are pruned by the batch filter."""
+    upto = _latest_snapshot(spark, state, before)
     parts = []
     if upto is not None:
         parts.append(spark.read.schema(UPDATES_SCHEMA).parquet(f"{state}/snapshots/upto={upto}")
                      .withColumn("batch", F.lit(upto).cast("bigint")))
-    if _exists(spark, f"{state}/updates"):
-        log = spark.read.schema(UPDATES_SCHEMA).parquet(f"{state}/updates")
+    log = _before(spark, f"{state}/updates", UPDATES_SCHEMA, before)
+    if log is not None:
         parts.append(log if upto is None else log.filter(F.col("batch") > upto))
     if not parts:
         return None

@@ -59,3 +59,15 @@ def test_snapshot_keeps_results_and_later_batches_apply(spark):
     write_updates(spark.createDataFrame([(2, 2, 7.0, None)], schema), 2, state)
     after = {r.film_id: (r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()}
     assert after == {1: (3, 3.0), 2: (2, 3.5)}
+
+
+def test_repeats_in_later_batches_count_once_also_without_user(spark):
+    from quarry.streaming.film_ratings import count_batch
+
+    state = tempfile.mkdtemp(prefix="quarry-batches-")
+    rows = [(None, 1, 4.0, 1000), (1, 1, 2.0, 5000), (1, 1, 2.0, 5000)]
+    count_batch(spark.createDataFrame(rows, RATINGS), 0, state)
+    later = spark.createDataFrame(rows[:2] + [(2, 1, 3.0, 900)], RATINGS)
+    count_batch(later, 1, state)
+    count_batch(later, 1, state)  # replayed after a restart
+    assert [(r.n, r.mean_rating) for r in film_rating_results(spark, state).collect()] == [(3, 3.0)]
