@@ -70,8 +70,10 @@ def nearest_target(points: DataFrame, targets: DataFrame) -> DataFrame:
             F.min(reach).over(Window.partitionBy("point_part")).alias("reach"))
         pairs = materialize(split.filter(F.col("apart") - 2 * half <= F.col("reach") + 1e-9).select(
             F.col("point_part").alias("point_cell"), F.col("target_part").alias("target_cell")))
-    candidates = here.select("lat", "lng", _cell(last).alias("point_cell")).join(pairs, "point_cell").join(
-        there.select("target_id", "target_lat", "target_lng", _cell(last).alias("target_cell")), "target_cell")
-    distance = haversine_m(F.col("lat"), F.col("lng"), F.col("target_lat"), F.col("target_lng"))
-    return candidates.groupBy("lat", "lng").agg(F.min(F.struct(distance.alias("distance_m"), "target_id")).alias("best")).select(
-        "lat", "lng", "best.target_id", "best.distance_m")
+    # Gathered per cube, so that each point is moved once and not once for every target it is compared with.
+    near = pairs.join(there.select(F.struct("target_id", "target_lat", "target_lng").alias("target"), _cell(last).alias("target_cell")),
+                      "target_cell").groupBy("point_cell").agg(F.collect_list("target").alias("targets"))
+    best = F.array_min(F.transform("targets", lambda t: F.struct(
+        haversine_m(F.col("lat"), F.col("lng"), t.target_lat, t.target_lng).alias("distance_m"), t.target_id.alias("target_id"))))
+    return here.select("lat", "lng", _cell(last).alias("point_cell")).join(near, "point_cell").select(
+        "lat", "lng", best.alias("best")).select("lat", "lng", "best.target_id", "best.distance_m")

@@ -51,3 +51,12 @@ def test_every_other_venue_has_its_nearest_bank(spark, sf001):
 def test_without_banks_all_are_null(spark, sf001):
     found = venues.nearest_bank(spark, sf001, keyword="no such name")
     assert found.count() == found.filter("bank_id is null and distance_m is null").count() > 0
+
+
+def test_points_are_not_repeated_for_every_target_near_them(spark):
+    points = spark.createDataFrame([(21.0 + i / 1e4, 105.8) for i in range(5)], "lat double, lng double")
+    targets = spark.createDataFrame([(f"t{i:02d}", 21.0 + i / 1e4, 105.8001) for i in range(40)],
+                                    "target_id string, target_lat double, target_lng double")
+    found = nearest_target(points, targets)
+    assert "Aggregate [lat" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.target_id for r in found.orderBy("lat").collect()] == [f"t{i:02d}" for i in range(5)]
