@@ -82,3 +82,12 @@ def test_each_task_keeps_only_its_nearest_points(spark):
         radius_join(sites, pts, 1000.0, 500).explain()
     before_shuffle = plan.getvalue().split("Exchange hashpartitioning(site_id")[1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_crowded_sites_sort_only_points_up_to_the_ring_that_fills_the_limit(spark):
+    sites = spark.createDataFrame([("full", 21.0, 105.8), ("few", 10.0, 100.0)], "site_id string, site_lat double, site_lng double")
+    points = [(f"p{i:04d}", "Cafe", 21.0 + i * 4e-6, 105.8) for i in range(3000)] + [("far", None, 10.008, 100.0)]
+    near = radius_join(sites, spark.createDataFrame(points, "venue_id string, category string, lat double, lng double"), 1000.0, 5)
+    assert {(r.site_id, r.rank): r.venue_id for r in near.collect()} == {
+        **{("full", i + 1): f"p{i:04d}" for i in range(5)}, ("few", 1): "far"}
+    assert "ring#" in near._jdf.queryExecution().optimizedPlan().toString()
