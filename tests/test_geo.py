@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import haversine_m
 from quarry.operators.joins import join_null_safe, sized_broadcast, table_bytes
-from quarry.plans.venues import radius_join
+from quarry.plans.venues import _halvings, radius_join
 
 
 def _points():
@@ -91,3 +91,17 @@ def test_crowded_sites_sort_only_points_up_to_the_ring_that_fills_the_limit(spar
     assert {(r.site_id, r.rank): r.venue_id for r in near.collect()} == {
         **{("full", i + 1): f"p{i:04d}" for i in range(5)}, ("few", 1): "far"}
     assert "ring#" in near._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_crowded_sites_are_compared_with_few_points(spark):
+    # Made-up places: 20,000 evenly spread within about 1.1 km, and a site with one neighbour far away.
+    rng = random.Random(3)
+    rows = [(f"p{i:05d}", "Cafe", 21.0 + rng.uniform(-0.01, 0.01), 105.8 + rng.uniform(-0.01, 0.01)) for i in range(20000)]
+    points = spark.createDataFrame([*rows, ("far", None, 10.008, 100.0)], "venue_id string, category string, lat double, lng double")
+    sites = spark.createDataFrame([("full", 21.0, 105.8), ("few", 10.0, 100.0)], "site_id string, site_lat double, site_lng double")
+    (halved,) = _halvings(sites, points, 1000.0 / 6371008.8, 20).collect()
+    apart = haversine_m(F.lit(21.0), F.lit(105.8), F.col("lat"), F.col("lng"))
+    assert halved.site_id == "full" and 20 <= points.filter(apart <= 1000.0 / 2 ** halved.halved).count() <= 1000
+    nearest = [r.venue_id for r in points.orderBy(apart, "venue_id").limit(20).collect()]
+    found = sorted((r["rank"], r.site_id, r.venue_id) for r in radius_join(sites, points, 1000.0, 20).collect())
+    assert found == sorted([(i, "full", v) for i, v in enumerate(nearest, 1)] + [(1, "few", "far")])
