@@ -45,6 +45,14 @@ def test_recommendations_equal_scoring_every_unseen_film(spark, tables, k):
     assert 5 not in {r.user_id for r in found}
 
 
+def test_recommendations_store_no_title_for_each_rating(spark, tables, monkeypatch):
+    stored, materialize = [], film_models.materialize
+    monkeypatch.setattr(film_models, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    found = film_models.film_recommendations(spark, tables, k=3).collect()
+    assert "user_id" in stored[0] and "title" not in stored[0]
+    assert found and all(r.title == f"Film {r.film_id} (1999)" for r in found)
+
+
 def test_id_regression_equals_a_dense_solve(spark, sf001, tmp_path):
     out = str(tmp_path / "regression")
     found = film_models.rating_id_regression(spark, sf001, out=out).toPandas()
