@@ -85,6 +85,11 @@ def test_factors_beat_the_mean_and_ignore_test_ratings(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{out}/user_factors").filter(F.size("user_id_factors") != 12).count() == 0
 
 
+def test_training_ratings_are_not_stored_again_for_the_factors(spark, sf001, tmp_path):
+    film_models.rating_factorisation(spark, sf001, sweeps=1, out=str(tmp_path / "factors"))
+    assert {p.name for p in (tmp_path / "factors").iterdir()} == {"ids", "user_factors", "film_factors", "predictions", "scores"}
+
+
 def test_numbers_follow_the_order_without_gaps(spark):
     rows = spark.createDataFrame([(k * 37 % 101 // 2,) for k in range(101)], "v int")
     found = numbered(rows, "n", F.floor(F.col("v") / 10), F.col("v")).collect()
